@@ -1,0 +1,290 @@
+"""Learners for the seven use classes, their presets and the shared fit / predict API.
+
+Every learner maps a training table (features, ``label_index``, optional
+``weight``) to a fitted model whose ``predict`` returns one ``probability``
+array per row in label-index order.  Resampling (under-sampling, balanced
+bags) happens at fit time only; prediction never resamples.
+
+* ``random_forest``   – MLlib ``RandomForestClassifier`` with class weights.
+* ``forest``          – our distributed grower (extra trees, balanced forests).
+* ``boosting``        – softmax boosting on distributed histograms.
+* ``logistic``        – MLlib multinomial logistic regression.
+* ``bagging``         – average of learners fitted on bootstrapped, balanced bags.
+* ``undersampled``    – an inner learner fitted on a majority-under-sampled table.
+* ``stack``           – out-of-fold stacking (see ``cadastra.learners.stacking``).
+
+Presets carry the tuned values; ``scale`` multiplies the number of trees or
+rounds so trial runs can use small ensembles with the same structure.
+"""
+
+from __future__ import annotations
+
+import copy
+import math
+import pickle
+from dataclasses import dataclass, field
+
+import numpy as np
+from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from cadastra.learners import trees as TZ
+from cadastra.operators import sampling as SA
+from cadastra.operators import transforms as TR
+
+LABEL_INDEX = "label_index"
+WEIGHT = "weight"
+
+
+@dataclass
+class LearnerSpec:
+    kind: str
+    params: dict = field(default_factory=dict)
+    class_weights: bool = False
+
+    def fresh(self) -> "LearnerSpec":
+        return copy.deepcopy(self)
+
+
+# Tuned base learners (values as tuned for the seven-class task).
+PRESETS: dict[str, LearnerSpec] = {
+    "lgbm": LearnerSpec("boosting", dict(rounds=2732, learning_rate=0.027, max_leaves=59, max_depth=12,
+                                         feature_fraction=0.33, row_fraction=0.73, min_leaf=21, l1=0.25, l2=0.011), True),
+    "xgboost": LearnerSpec("boosting", dict(rounds=500, learning_rate=0.219, max_leaves=2 ** 24, max_depth=24,
+                                            feature_fraction=0.1, row_fraction=1.0, min_leaf=1, l1=0.001, l2=0.01), True),
+    "histgradientboosting": LearnerSpec("bagging", dict(
+        bags=5, balanced=True, feature_fraction=1.0,
+        inner=dict(kind="boosting", params=dict(rounds=800, learning_rate=0.167, max_leaves=66, max_depth=12,
+                                                min_leaf=18, l2=0.385), class_weights=False)), False),
+    "random_forest": LearnerSpec("random_forest", dict(n_trees=800, max_depth=19, feature_fraction=0.1, row_rate=0.999), True),
+    "extratree": LearnerSpec("forest", dict(n_trees=300, max_depth=120, feature_fraction=0.1, row_rate=0.9999,
+                                            bootstrap=True, random_thresholds=True), True),
+    "balanced_rf": LearnerSpec("forest", dict(n_trees=309, max_depth=34, feature_fraction=0.69, row_rate=0.77,
+                                              bootstrap=False, balanced_sample=True), False),
+    "logistic": LearnerSpec("logistic", dict(max_iter=200, reg=0.0), False),
+}
+
+
+def preset(name: str, scale: float = 1.0) -> LearnerSpec:
+    """A fresh copy of a named preset with its tree / round counts multiplied by ``scale``."""
+    spec = PRESETS[name].fresh()
+    return scaled(spec, scale)
+
+
+def scaled(spec: LearnerSpec, scale: float) -> LearnerSpec:
+    spec = spec.fresh()
+    for k in ("rounds", "n_trees"):
+        if k in spec.params:
+            spec.params[k] = max(1, int(math.ceil(spec.params[k] * scale)))
+    if "inner" in spec.params:
+        inner = LearnerSpec(**spec.params["inner"])
+        spec.params["inner"] = scaled(inner, scale).__dict__
+    return spec
+
+
+def depth_report(spec: LearnerSpec) -> dict:
+    """Requested and applied tree depth (the grower and MLlib stop at 30)."""
+    d = spec.params.get("max_depth")
+    return {} if d is None else {"requested_depth": d, "applied_depth": min(d, TZ.MAX_DEPTH_CAP)}
+
+
+# ---------------------------------------------------------------------------
+# Fitted models
+# ---------------------------------------------------------------------------
+
+
+@dataclass
+class FittedModel:
+    kind: str
+    n_classes: int
+    features: list[str]
+    payload: object
+    impute: dict | None = None
+
+    def predict(self, df: DataFrame, keep: list[str]) -> DataFrame:
+        if self.kind in ("forest", "boosting"):
+            return TZ.predict_table(self.payload, df, keep)
+        if self.kind in ("random_forest", "logistic"):
+            data = _impute(df, self.features, self.impute)
+            vec = VectorAssembler(inputCols=self.features, outputCol="_features").transform(data)
+            out = self.payload.transform(vec)
+            return out.select(*keep, vector_to_array("probability").alias("probability"))
+        if self.kind == "bagging":
+            parts = [m.predict(df, keep) for m in self.payload]
+            return _average(parts, keep, self.n_classes)
+        if self.kind == "stack":
+            return self.payload.predict(df, keep)
+        raise ValueError(self.kind)
+
+    def save(self, path: str, spark) -> None:
+        """Persist under ``path``: MLlib models in their own format, the rest as one binary row."""
+        save_model(self, path, spark)
+
+    @staticmethod
+    def load(path: str, spark) -> "FittedModel":
+        return load_model(path, spark)
+
+
+def _write_blob(obj, path: str, spark) -> None:
+    blob = bytearray(pickle.dumps(obj))
+    spark.createDataFrame([(blob,)], "blob binary").coalesce(1).write.mode("overwrite").parquet(path)
+
+
+def _read_blob(path: str, spark):
+    return pickle.loads(bytes(spark.read.parquet(path).first()["blob"]))
+
+
+def save_model(m: FittedModel, path: str, spark) -> None:
+    path = path.rstrip("/")
+    if m.kind in ("random_forest", "logistic"):
+        m.payload.write().overwrite().save(f"{path}/mllib")
+        meta = FittedModel(m.kind, m.n_classes, m.features, None, m.impute)
+    elif m.kind == "bagging":
+        for i, sub in enumerate(m.payload):
+            save_model(sub, f"{path}/bag{i}", spark)
+        meta = FittedModel(m.kind, m.n_classes, m.features, len(m.payload), m.impute)
+    elif m.kind == "stack":
+        stack = m.payload
+        for i, sub in enumerate(stack.bases):
+            save_model(sub, f"{path}/base{i}", spark)
+        save_model(stack.meta, f"{path}/meta_learner", spark)
+        meta = FittedModel(m.kind, m.n_classes, m.features, (len(stack.bases), stack.names, stack.passthrough), m.impute)
+    else:
+        meta = m
+    _write_blob(meta, f"{path}/model", spark)
+
+
+def load_model(path: str, spark) -> FittedModel:
+    from pyspark.ml.classification import LogisticRegressionModel, RandomForestClassificationModel
+
+    from cadastra.learners.stacking import FittedStack
+
+    path = path.rstrip("/")
+    meta: FittedModel = _read_blob(f"{path}/model", spark)
+    if meta.kind == "random_forest":
+        meta.payload = RandomForestClassificationModel.load(f"{path}/mllib")
+    elif meta.kind == "logistic":
+        meta.payload = LogisticRegressionModel.load(f"{path}/mllib")
+    elif meta.kind == "bagging":
+        meta.payload = [load_model(f"{path}/bag{i}", spark) for i in range(meta.payload)]
+    elif meta.kind == "stack":
+        n, names, passthrough = meta.payload
+        bases = [load_model(f"{path}/base{i}", spark) for i in range(n)]
+        meta.payload = FittedStack(names, bases, load_model(f"{path}/meta_learner", spark), meta.n_classes, meta.features, passthrough)
+    return meta
+
+
+def _impute(df: DataFrame, features: list[str], means: dict | None) -> DataFrame:
+    if not means:
+        return df
+    return df.fillna({c: v for c, v in means.items() if v is not None})
+
+
+def _average(parts: list[DataFrame], keep: list[str], n_classes: int) -> DataFrame:
+    u = parts[0]
+    for p in parts[1:]:
+        u = u.unionByName(p)
+    agg = [F.avg(F.get(F.col("probability"), k)).alias(f"_p{k}") for k in range(n_classes)]
+    out = u.groupBy(*keep).agg(*agg)
+    return out.select(*keep, F.array(*[F.col(f"_p{k}") for k in range(n_classes)]).alias("probability"))
+
+
+# ---------------------------------------------------------------------------
+# Fitting
+# ---------------------------------------------------------------------------
+
+
+def balanced_weights(df: DataFrame, n_classes: int) -> np.ndarray:
+    """n / (classes * n_c) per label index (classes absent from the table get 0)."""
+    rows = df.groupBy(LABEL_INDEX).count().collect()
+    sizes = np.zeros(n_classes)
+    for r in rows:
+        sizes[int(r[LABEL_INDEX])] = r["count"]
+    present = (sizes > 0).sum()
+    return np.where(sizes > 0, sizes.sum() / (present * np.maximum(sizes, 1)), 0.0)
+
+
+def fit(spec: LearnerSpec, train: DataFrame, features: list[str], n_classes: int, seed: int = 42) -> FittedModel:
+    """Fit a fresh learner on ``train`` (columns ``ID``, features, ``label_index``)."""
+    spec = spec.fresh()
+    kind, prm = spec.kind, dict(spec.params)
+    cw = balanced_weights(train, n_classes) if spec.class_weights else None
+    if kind in ("forest", "boosting"):
+        binning = TZ.fit_binning(train, features)
+        extra = [WEIGHT] if WEIGHT in train.columns else []
+        binned = TZ.binned_table(train, binning, LABEL_INDEX, extra=extra)
+        if kind == "forest":
+            model = TZ.fit_forest(binned, binning, n_classes, TZ.ForestParams(seed=seed, **prm), class_weight=cw)
+        else:
+            model = TZ.fit_booster(binned, binning, n_classes, TZ.BoostParams(seed=seed, **prm), class_weight=cw)
+        binned.unpersist()
+        return FittedModel(kind, n_classes, features, model)
+    if kind in ("random_forest", "logistic"):
+        means = TR.fit_means(train, features)
+        data = _impute(train, features, means)
+        if cw is not None:
+            m = F.create_map(*[x for i, w in enumerate(cw) for x in (F.lit(i), F.lit(float(w)))])
+            data = data.withColumn("_cw", m[F.col(LABEL_INDEX)])
+        vec = VectorAssembler(inputCols=features, outputCol="_features").transform(data)
+        if kind == "random_forest":
+            est = RandomForestClassifier(
+                featuresCol="_features", labelCol=LABEL_INDEX, numTrees=prm["n_trees"],
+                maxDepth=min(prm["max_depth"], TZ.MAX_DEPTH_CAP), featureSubsetStrategy=str(prm["feature_fraction"]),
+                subsamplingRate=prm["row_rate"], seed=seed, maxBins=32, impurity=prm.get("impurity", "gini"),
+            )
+        else:
+            est = LogisticRegression(featuresCol="_features", labelCol=LABEL_INDEX, family="multinomial",
+                                     maxIter=prm.get("max_iter", 200), regParam=prm.get("reg", 0.0))
+        if cw is not None:
+            est = est.setWeightCol("_cw")
+        model = est.fit(vec.withColumn(LABEL_INDEX, F.col(LABEL_INDEX).cast("double")))
+        return FittedModel(kind, n_classes, features, model, impute=means)
+    if kind == "bagging":
+        return _fit_bagging(prm, train, features, n_classes, seed)
+    if kind == "stack":
+        from cadastra.learners.stacking import fit_stack
+
+        return fit_stack(prm, train, features, n_classes, seed)
+    if kind == "undersampled":
+        inner = LearnerSpec(**prm["inner"])
+        cut = SA.undersample(train, "ID", LABEL_INDEX, prm["majority"], prm.get("fraction", 0.11), seed)
+        return fit(inner, cut, features, n_classes, seed)
+    raise ValueError(f"unknown learner kind {kind}")
+
+
+def _fit_bagging(prm: dict, train: DataFrame, features: list[str], n_classes: int, seed: int) -> FittedModel:
+    """Each bag: Poisson(1) bootstrap weights and, if balanced, every class cut to the
+    smallest class's size; optionally a random share of the features."""
+    inner = LearnerSpec(**prm["inner"])
+    sizes = train.groupBy(LABEL_INDEX).count().collect()
+    counts = {int(r[LABEL_INDEX]): r["count"] for r in sizes}
+    smallest = min(counts.values())
+    models = []
+    for bag in range(prm.get("bags", 5)):
+        u = (F.pmod(F.xxhash64(F.lit(f"{seed}:bag:{bag}"), F.col("ID")), F.lit(1 << 30)) / F.lit(float(1 << 30)))
+        cdf, pk, expr = 0.0, math.exp(-1.0), F.lit(0.0)
+        terms = []
+        for k in range(10):
+            cdf += pk
+            terms.append(cdf)
+            pk /= k + 1
+        w = F.lit(0.0)
+        for c in terms:
+            w = w + (u > F.lit(c)).cast("double")
+        d = train.withColumn(WEIGHT, w)
+        if prm.get("balanced", True):
+            keep = F.create_map(*[x for c, n in counts.items() for x in (F.lit(c), F.lit(smallest / n))])
+            v = F.pmod(F.xxhash64(F.lit(f"{seed}:keep:{bag}"), F.col("ID")), F.lit(1 << 30)) / F.lit(float(1 << 30))
+            d = d.where(v < keep[F.col(LABEL_INDEX)])
+        d = d.where(F.col(WEIGHT) > 0)
+        feats = list(features)
+        frac = prm.get("feature_fraction", 1.0)
+        if frac < 1.0:
+            rng = np.random.default_rng([seed, bag, 3])
+            feats = sorted(rng.choice(features, size=max(1, int(round(frac * len(features)))), replace=False).tolist())
+        models.append(fit(inner, d, feats, n_classes, seed + bag))
+    return FittedModel("bagging", n_classes, features, models)

@@ -1,0 +1,655 @@
+"""Distributed histogram tree ensembles: forests, extremely randomised trees, softmax boosting.
+
+Training data is binned once (per-feature quantile edges from
+``approxQuantile``) and persisted.  Trees grow level by level; each level is
+one Spark job:
+
+1. ``mapInPandas`` walks every row down the partial trees (the model so far is
+   a few small arrays shipped with the task), draws the row's per-tree weight
+   from a hash of (seed, tree, row id) and adds the row to per-batch
+   histograms of (tree, node, feature, bin, class).  Only these partial sums
+   leave the task, so the shuffle carries histograms, not rows.
+2. ``groupBy`` merges the partial histograms; ``applyInPandas`` picks each
+   open node's split from its own small histogram.
+3. The chosen splits (one row per open node) come back to the driver and
+   extend the trees.
+
+All randomness is a function of the seed, the tree and the row id, so results
+do not depend on partitioning, and a lost task recomputes the same sums.
+Scoring ships the finished ensemble to the tasks and walks the trees with
+numpy in ``mapInPandas``.
+"""
+
+from __future__ import annotations
+
+import math
+import sys
+from dataclasses import dataclass, field
+
+import numpy as np
+import pandas as pd
+from pyspark import StorageLevel, cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+# Task code in this module runs in Python workers; ship it by value so workers
+# need only numpy, pandas and pyspark, not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+MAX_DEPTH_CAP = 30
+
+_M1 = np.uint64(0xBF58476D1CE4E5B9)
+_M2 = np.uint64(0x94D049BB133111EB)
+
+
+def _mix(x: np.ndarray) -> np.ndarray:
+    with np.errstate(over="ignore"):
+        x = x ^ (x >> np.uint64(30))
+        x = x * _M1
+        x = x ^ (x >> np.uint64(27))
+        x = x * _M2
+        x = x ^ (x >> np.uint64(31))
+    return x
+
+
+def uniform(rid: np.ndarray, seed: int, stream: int) -> np.ndarray:
+    """Deterministic uniforms in [0, 1) from row ids, a seed and a stream number."""
+    with np.errstate(over="ignore"):
+        salt = _mix(np.array([np.uint64(seed & 0xFFFFFFFF) * np.uint64(1_000_003) + np.uint64(stream & 0xFFFFFFFFFF)], dtype=np.uint64))[0]
+        x = _mix(rid.astype(np.int64).view(np.uint64) ^ salt)
+    return (x >> np.uint64(11)).astype(np.float64) / float(1 << 53)
+
+
+def poisson_weights(u: np.ndarray, rate: float) -> np.ndarray:
+    """Poisson(rate) counts by inverse CDF of uniforms (bootstrap weights)."""
+    k = np.zeros(len(u))
+    p = math.exp(-rate)
+    cdf = p
+    for j in range(1, 12):
+        k += u > cdf
+        p *= rate / j
+        cdf += p
+    return k
+
+
+# ---------------------------------------------------------------------------
+# Binning
+# ---------------------------------------------------------------------------
+
+
+@dataclass
+class Binning:
+    columns: list[str]
+    edges: list[list[float]]
+
+    @property
+    def n_bins(self) -> int:
+        return max(len(e) for e in self.edges) + 1
+
+    def bin_matrix(self, pdf: pd.DataFrame, names: list[str] | None = None) -> np.ndarray:
+        names = names or self.columns
+        out = np.empty((len(pdf), len(self.columns)), dtype=np.int32)
+        for j, c in enumerate(names):
+            v = pdf[c].to_numpy(dtype="float64", na_value=np.nan)
+            b = np.searchsorted(np.asarray(self.edges[j]), v, side="left")
+            b[np.isnan(v)] = 0
+            out[:, j] = b
+        return out
+
+
+def fit_binning(df: DataFrame, columns: list[str], n_bins: int = 32, rel_error: float = 0.001) -> Binning:
+    """Quantile edges per feature from one distributed ``approxQuantile`` pass."""
+    probs = [i / n_bins for i in range(1, n_bins)]
+    qs = df.approxQuantile(columns, probs, rel_error)
+    edges = [sorted(set(float(x) for x in q if x is not None and not math.isnan(x))) for q in qs]
+    return Binning(list(columns), edges)
+
+
+def binned_table(df: DataFrame, binning: Binning, label: str | None, key: str = "ID", extra: list[str] | None = None) -> DataFrame:
+    """rid (hash of key), y (label index or -1), optional extras, b0..bF-1 bins; persisted."""
+    extra = list(extra or [])
+    cols = [F.xxhash64(F.col(key)).alias("rid"), (F.col(label).cast("int") if label else F.lit(-1)).alias("y")]
+    src = df.select(*cols, *[F.col(e) for e in extra], *[F.col(c).cast("double").alias(f"_f{j}") for j, c in enumerate(binning.columns)])
+    names = [f"_f{j}" for j in range(len(binning.columns))]
+    schema = T.StructType(
+        [T.StructField("rid", T.LongType()), T.StructField("y", T.IntegerType())]
+        + [src.schema[e] for e in extra]
+        + [T.StructField(f"b{j}", T.IntegerType()) for j in range(len(binning.columns))]
+    )
+
+    def to_bins(batches):
+        for pdf in batches:
+            m = binning.bin_matrix(pdf, names)
+            out = pd.DataFrame({"rid": pdf["rid"].to_numpy(), "y": pdf["y"].to_numpy()})
+            for e in extra:
+                out[e] = pdf[e].to_numpy()
+            for j in range(m.shape[1]):
+                out[f"b{j}"] = m[:, j]
+            yield out
+
+    return src.mapInPandas(to_bins, schema).persist(StorageLevel.MEMORY_AND_DISK)
+
+
+# ---------------------------------------------------------------------------
+# Tree structure
+# ---------------------------------------------------------------------------
+
+
+class Tree:
+    """Flat arrays: feature (-1 for a leaf), threshold bin, children, and a value row per node."""
+
+    def __init__(self, value: np.ndarray):
+        value = np.asarray(value, dtype=np.float64).reshape(1, -1)
+        self.feature = np.array([-1], dtype=np.int32)
+        self.threshold = np.array([0], dtype=np.int32)
+        self.left = np.array([-1], dtype=np.int32)
+        self.right = np.array([-1], dtype=np.int32)
+        self.value = value
+
+    def arrays(self):
+        return self.feature, self.threshold, self.left, self.right
+
+    def add_splits(self, nodes, feats, thrs, lvals, rvals) -> tuple[np.ndarray, np.ndarray]:
+        """Split many leaves at once; returns the new left and right child ids."""
+        k = len(nodes)
+        n0 = len(self.feature)
+        lids = n0 + 2 * np.arange(k, dtype=np.int32)
+        rids = lids + 1
+        grow = 2 * k
+        self.feature = np.concatenate([self.feature, np.full(grow, -1, np.int32)])
+        self.threshold = np.concatenate([self.threshold, np.zeros(grow, np.int32)])
+        self.left = np.concatenate([self.left, np.full(grow, -1, np.int32)])
+        self.right = np.concatenate([self.right, np.full(grow, -1, np.int32)])
+        vals = np.empty((grow, self.value.shape[1]))
+        vals[0::2], vals[1::2] = lvals, rvals
+        self.value = np.concatenate([self.value, vals])
+        nodes = np.asarray(nodes, dtype=np.int64)
+        self.feature[nodes] = feats
+        self.threshold[nodes] = thrs
+        self.left[nodes], self.right[nodes] = lids, rids
+        return lids, rids
+
+
+def walk(arrays, bins: np.ndarray, max_steps: int) -> np.ndarray:
+    feat, thr, left, right = arrays
+    node = np.zeros(bins.shape[0], dtype=np.int32)
+    rows = np.arange(bins.shape[0])
+    for _ in range(max_steps):
+        f = feat[node]
+        internal = f >= 0
+        if not internal.any():
+            break
+        fx = np.where(internal, f, 0)
+        go_left = bins[rows, fx] <= thr[node]
+        node = np.where(internal, np.where(go_left, left[node], right[node]), node)
+    return node
+
+
+def candidate_matrix(seed: int, tree: int, level: int, nodes: np.ndarray, n_features: int, m: int) -> np.ndarray:
+    """Random feature subsets, one row of m features per open node."""
+    rng = np.random.default_rng([seed & 0xFFFFFFFF, tree, level, 7])
+    keys = rng.random((len(nodes), n_features))
+    return np.argsort(keys, axis=1)[:, :m].astype(np.int32)
+
+
+# ---------------------------------------------------------------------------
+# Forest
+# ---------------------------------------------------------------------------
+
+
+@dataclass
+class ForestParams:
+    n_trees: int = 100
+    max_depth: int = 19
+    feature_fraction: float = 0.1
+    row_rate: float = 1.0
+    bootstrap: bool = True
+    random_thresholds: bool = False
+    balanced_sample: bool = False
+    min_leaf: int = 1
+    seed: int = 42
+
+
+@dataclass
+class Forest:
+    """A fitted ensemble of classification trees; ``leaf_values`` averages leaf distributions."""
+
+    binning: Binning
+    n_classes: int
+    trees: list
+    depth_used: int
+    params: dict = field(default_factory=dict)
+
+    def leaf_values(self, bins: np.ndarray) -> np.ndarray:
+        total = np.zeros((bins.shape[0], self.n_classes))
+        for t in self.trees:
+            total += t.value[walk(t.arrays(), bins, self.depth_used + 1)]
+        return total / max(1, len(self.trees))
+
+
+def _class_sizes(binned: DataFrame, n_classes: int) -> np.ndarray:
+    rows = binned.where(F.col("y") >= 0).groupBy("y").count().collect()
+    sizes = np.zeros(n_classes)
+    for r in rows:
+        sizes[r["y"]] = r["count"]
+    return sizes
+
+
+def _row_weights(rid, y, base, tree, p: ForestParams, accept_rate) -> np.ndarray:
+    w = base.copy()
+    if p.bootstrap:
+        w = w * poisson_weights(uniform(rid, p.seed, 2 * tree + 1), p.row_rate)
+    elif p.row_rate < 1.0:
+        w = w * (uniform(rid, p.seed, 2 * tree + 1) < p.row_rate)
+    if accept_rate is not None:
+        w = w * (uniform(rid, p.seed, 10_000 + tree) < accept_rate[np.clip(y, 0, len(accept_rate) - 1)])
+    return w * (y >= 0)
+
+
+_SPLIT_COLUMNS = ["tree", "node", "feature", "threshold", "gain", "lv", "rv", "nl", "nr"]
+
+
+def fit_forest(
+    binned: DataFrame,
+    binning: Binning,
+    n_classes: int,
+    params: ForestParams,
+    class_weight: np.ndarray | None = None,
+) -> Forest:
+    """Grow ``n_trees`` classification trees together, one Spark job per level."""
+    p = params
+    depth = min(p.max_depth, MAX_DEPTH_CAP)
+    n_feat = len(binning.columns)
+    m = max(1, int(round(p.feature_fraction * n_feat))) if p.feature_fraction <= 1 else int(p.feature_fraction)
+    m = min(m, n_feat)
+    C = n_classes
+    sizes = _class_sizes(binned, n_classes)
+    accept = None
+    if p.balanced_sample:
+        smallest = sizes[sizes > 0].min()
+        accept = np.where(sizes > 0, smallest / np.maximum(sizes, 1), 0.0)
+    cw = np.ones(C) if class_weight is None else np.asarray(class_weight, dtype=float)
+    prior = (sizes * cw) / max((sizes * cw).sum(), 1e-12)
+    trees = [Tree(prior) for _ in range(p.n_trees)]
+    open_nodes = {t: np.array([0], dtype=np.int32) for t in range(p.n_trees)}
+    B = binning.n_bins
+    spark = binned.sparkSession
+    hist_schema = "tree int, slot int, pair int, bin int, cls int, w double"
+    split_schema = "tree int, node int, feature int, threshold int, gain double, lv array<double>, rv array<double>, nl double, nr double"
+    depth_used = 0
+
+    for level in range(depth):
+        if not any(len(v) for v in open_nodes.values()):
+            break
+        depth_used = level + 1
+        opens = {t: v for t, v in open_nodes.items() if len(v)}
+        cands = {t: candidate_matrix(p.seed, t, level, v, n_feat, m) for t, v in opens.items()}
+        snapshot = {t: trees[t].arrays() for t in opens}
+        bc = spark.sparkContext.broadcast((snapshot, cands, opens))
+
+        def histograms(batches, level=level, bc=bc):
+            snap, cand, opn = bc.value
+            for pdf in batches:
+                rid = pdf["rid"].to_numpy()
+                y = pdf["y"].to_numpy().astype(np.int64)
+                bins = pdf[[f"b{j}" for j in range(n_feat)]].to_numpy(dtype=np.int32)
+                base = cw[np.clip(y, 0, C - 1)]
+                if "weight" in pdf.columns:
+                    base = base * pdf["weight"].to_numpy(dtype=np.float64)
+                out = []
+                for t, nodes in opn.items():
+                    node = walk(snap[t], bins, level)
+                    w = _row_weights(rid, y, base, t, p, accept)
+                    lut = np.full(max(int(nodes.max()), int(node.max())) + 1, -1)
+                    lut[nodes] = np.arange(len(nodes))
+                    slot = lut[node]
+                    live = np.nonzero((slot >= 0) & (w > 0))[0]
+                    if not len(live):
+                        continue
+                    s_ = slot[live]
+                    fm = cand[t][s_]
+                    bm = bins[live[:, None], fm]
+                    idx = (((s_[:, None] * m + np.arange(m)[None, :]) * B + bm) * C + y[live][:, None]).ravel()
+                    h = np.bincount(idx, weights=np.repeat(w[live], m), minlength=len(nodes) * m * B * C)
+                    nz = np.nonzero(h)[0]
+                    out.append(pd.DataFrame({
+                        "tree": t,
+                        "slot": (nz // (m * B * C)).astype(np.int32),
+                        "pair": ((nz // (B * C)) % m).astype(np.int32),
+                        "bin": ((nz // C) % B).astype(np.int32),
+                        "cls": (nz % C).astype(np.int32),
+                        "w": h[nz],
+                    }))
+                if out:
+                    yield pd.concat(out, ignore_index=True)
+
+        def make_best_splits(level, bc):
+          def best_splits(key, pdf):
+            _, cand, opn = bc.value
+            t = int(key[0])
+            nodes = opn[t]
+            k = len(nodes)
+            H = np.zeros((k, m, B, C))
+            np.add.at(H, (pdf["slot"].to_numpy(), pdf["pair"].to_numpy(), pdf["bin"].to_numpy(), pdf["cls"].to_numpy()), pdf["w"].to_numpy())
+            total = H.sum(axis=2)  # k, m, C
+            n = total.sum(axis=2)  # k, m
+            cum = np.cumsum(H, axis=2)  # k, m, B, C
+            nl = cum.sum(axis=3)  # k, m, B
+            nr = n[:, :, None] - nl
+            with np.errstate(divide="ignore", invalid="ignore"):
+                pl = cum / nl[..., None]
+                pr = (total[:, :, None, :] - cum) / nr[..., None]
+                gl = 1.0 - np.nansum(pl * pl, axis=3)
+                gr = 1.0 - np.nansum(pr * pr, axis=3)
+                pt = total / n[..., None]
+                parent = 1.0 - np.nansum(pt * pt, axis=2)
+                gain = parent[:, :, None] - (nl / n[:, :, None]) * gl - (nr / n[:, :, None]) * gr
+            ok = (nl >= p.min_leaf) & (nr >= p.min_leaf)
+            gain = np.where(ok, gain, -np.inf)
+            if p.random_thresholds:
+                present = H.sum(axis=3) > 0  # k, m, B
+                lo = np.argmax(present, axis=2)
+                hi = B - 1 - np.argmax(present[:, :, ::-1], axis=2)
+                rng = np.random.default_rng([p.seed & 0xFFFFFFFF, t, level, 11])
+                u = rng.random((k, m))
+                thr = lo + np.floor(u * np.maximum(hi - lo, 0)).astype(int)
+                g_thr = np.take_along_axis(gain, thr[:, :, None], axis=2)[:, :, 0]
+                g_thr = np.where(hi > lo, g_thr, -np.inf)
+                best_pair = np.argmax(g_thr, axis=1)
+                best_thr = thr[np.arange(k), best_pair]
+                best_gain = g_thr[np.arange(k), best_pair]
+            else:
+                flat = gain.reshape(k, m * B)
+                best = np.argmax(flat, axis=1)
+                best_pair, best_thr = best // B, best % B
+                best_gain = flat[np.arange(k), best]
+            keep = np.isfinite(best_gain) & (best_gain > 1e-12)
+            rows = np.nonzero(keep)[0]
+            if not len(rows):
+                return pd.DataFrame(columns=_SPLIT_COLUMNS)
+            bp, bt = best_pair[rows], best_thr[rows]
+            left = cum[rows, bp, bt]
+            right = total[rows, bp] - left
+            nlv, nrv = left.sum(axis=1), right.sum(axis=1)
+            return pd.DataFrame({
+                "tree": t, "node": nodes[rows].astype(np.int32), "feature": cand[t][rows, bp].astype(np.int32),
+                "threshold": bt.astype(np.int32), "gain": best_gain[rows],
+                "lv": list(left / nlv[:, None]), "rv": list(right / nrv[:, None]), "nl": nlv, "nr": nrv,
+            })
+
+          return best_splits
+
+        hist = binned.mapInPandas(histograms, hist_schema)
+        merged = hist.groupBy("tree", "slot", "pair", "bin", "cls").agg(F.sum("w").alias("w"))
+        splits = merged.groupBy("tree").applyInPandas(make_best_splits(level, bc), split_schema).toPandas()
+        bc.unpersist()
+        new_open = {t: np.zeros(0, dtype=np.int32) for t in range(p.n_trees)}
+        for t, g in splits.groupby("tree"):
+            lv = np.stack(g["lv"].to_numpy())
+            rv = np.stack(g["rv"].to_numpy())
+            lids, rids = trees[t].add_splits(g["node"].to_numpy(), g["feature"].to_numpy(), g["threshold"].to_numpy(), lv, rv)
+            if level + 1 < depth:
+                cand_ids = np.concatenate([lids, rids])
+                pure = np.concatenate([lv.max(axis=1), rv.max(axis=1)]) >= 1.0 - 1e-12
+                cnt = np.concatenate([g["nl"].to_numpy(), g["nr"].to_numpy()])
+                new_open[t] = cand_ids[(~pure) & (cnt >= 2 * p.min_leaf)].astype(np.int32)
+        open_nodes = new_open
+    return Forest(binning, n_classes, trees, depth_used, params=dict(p.__dict__))
+
+
+# ---------------------------------------------------------------------------
+# Softmax gradient boosting
+# ---------------------------------------------------------------------------
+
+
+@dataclass
+class BoostParams:
+    rounds: int = 100
+    learning_rate: float = 0.1
+    max_leaves: int = 31
+    max_depth: int = 8
+    feature_fraction: float = 1.0
+    row_fraction: float = 1.0
+    min_leaf: int = 20
+    l1: float = 0.0
+    l2: float = 0.0
+    seed: int = 42
+
+
+@dataclass
+class Booster:
+    """Softmax boosting: one regression tree per class per round; scores are summed leaf values."""
+
+    binning: Binning
+    n_classes: int
+    base_score: list
+    rounds: list = field(default_factory=list)
+    depth_used: int = 0
+    params: dict = field(default_factory=dict)
+    best_round: int | None = None
+
+    def raw_scores(self, bins: np.ndarray, upto: int | None = None) -> np.ndarray:
+        s = np.tile(np.asarray(self.base_score, dtype=np.float64), (bins.shape[0], 1))
+        last = self.best_round if upto is None else upto
+        for rnd in self.rounds[: (len(self.rounds) if last is None else last)]:
+            for k, t in enumerate(rnd):
+                s[:, k] += t.value[walk(t.arrays(), bins, self.depth_used + 1), 0]
+        return s
+
+    def leaf_values(self, bins: np.ndarray) -> np.ndarray:
+        return softmax(self.raw_scores(bins))
+
+
+def softmax(s: np.ndarray) -> np.ndarray:
+    e = np.exp(s - s.max(axis=1, keepdims=True))
+    return e / e.sum(axis=1, keepdims=True)
+
+
+def _soft(g: np.ndarray, l1: float) -> np.ndarray:
+    return np.sign(g) * np.maximum(np.abs(g) - l1, 0.0)
+
+
+def fit_booster(
+    binned: DataFrame,
+    binning: Binning,
+    n_classes: int,
+    params: BoostParams,
+    class_weight: np.ndarray | None = None,
+    on_round=None,
+) -> Booster:
+    """Multiclass softmax boosting on distributed gradient histograms.
+
+    Each round grows one tree per class on the gradients g = p - y and Hessians
+    h = p (1 - p) of the softmax loss, level by level up to ``max_leaves``
+    (best gains first), with an L1 soft threshold and an L2 penalty on leaf
+    values.  Rows with ``_train`` = 0 (if that column exists) are scored but
+    never fitted.  Current scores are columns of a persisted table updated once
+    per round; a checkpoint every ten rounds cuts the lineage.
+    ``on_round(round, booster, scored)`` may return True to stop.
+    """
+    p = params
+    depth = min(p.max_depth, MAX_DEPTH_CAP)
+    n_feat = len(binning.columns)
+    m = min(n_feat, max(1, int(round(p.feature_fraction * n_feat))))
+    C = n_classes
+    cw = np.ones(C) if class_weight is None else np.asarray(class_weight, dtype=float)
+    fit_rows = binned.where(F.col("_train") == 1) if "_train" in binned.columns else binned
+    sizes = _class_sizes(fit_rows, C)
+    prior = np.maximum(sizes * cw, 1e-12)
+    prior = prior / prior.sum()
+    base = list(np.log(prior) - np.log(prior).mean())
+    booster = Booster(binning, C, base, params=dict(p.__dict__))
+    spark = binned.sparkSession
+    bcols = [f"b{j}" for j in range(n_feat)]
+    score_cols = [f"s{k}" for k in range(C)]
+    scored = binned.select("*", *[F.lit(float(base[k])).alias(score_cols[k]) for k in range(C)])
+    scored = scored.persist(StorageLevel.MEMORY_AND_DISK)
+    has_train_flag = "_train" in binned.columns
+    B = binning.n_bins
+    hist_schema = "tree int, slot int, pair int, bin int, g double, h double, c double"
+    split_schema = "tree int, node int, feature int, threshold int, gain double, lv double, rv double, nl double, nr double"
+
+    for rnd in range(p.rounds):
+        trees = [Tree(np.array([0.0])) for _ in range(C)]
+        open_nodes = {k: np.array([0], dtype=np.int32) for k in range(C)}
+        leaves = {k: 1 for k in range(C)}
+        feats = {k: candidate_matrix(p.seed, rnd * C + k, 0, np.array([0]), n_feat, m)[0] for k in range(C)}
+        for level in range(depth):
+            if not any(len(v) for v in open_nodes.values()):
+                break
+            booster.depth_used = max(booster.depth_used, level + 1)
+            opens = {k: v for k, v in open_nodes.items() if len(v)}
+            snap = {k: trees[k].arrays() for k in opens}
+            bc = spark.sparkContext.broadcast((snap, opens, feats))
+
+            def histograms(batches, level=level, bc=bc, rnd=rnd):
+                snap_, opens_, feats_ = bc.value
+                for pdf in batches:
+                    rid = pdf["rid"].to_numpy()
+                    y = pdf["y"].to_numpy().astype(np.int64)
+                    bins = pdf[bcols].to_numpy(dtype=np.int32)
+                    prob = softmax(pdf[score_cols].to_numpy(dtype=np.float64))
+                    w = cw[np.clip(y, 0, C - 1)] * (y >= 0)
+                    if has_train_flag:
+                        w = w * pdf["_train"].to_numpy().astype(float)
+                    if "weight" in pdf.columns:
+                        w = w * pdf["weight"].to_numpy(dtype=np.float64)
+                    if p.row_fraction < 1.0:
+                        w = w * (uniform(rid, p.seed, 50_000 + rnd) < p.row_fraction)
+                    out = []
+                    for k, nodes in opens_.items():
+                        node = walk(snap_[k], bins, level)
+                        lut = np.full(max(int(nodes.max()), int(node.max())) + 1, -1)
+                        lut[nodes] = np.arange(len(nodes))
+                        slot = lut[node]
+                        live = np.nonzero((slot >= 0) & (w > 0))[0]
+                        if not len(live):
+                            continue
+                        pk = prob[live, k]
+                        g = (pk - (y[live] == k)) * w[live]
+                        h = np.maximum(pk * (1 - pk), 1e-16) * w[live]
+                        bm = bins[live][:, feats_[k]]
+                        idx = ((slot[live][:, None] * m + np.arange(m)[None, :]) * B + bm).ravel()
+                        size = len(nodes) * m * B
+                        gg = np.bincount(idx, weights=np.repeat(g, m), minlength=size)
+                        hh = np.bincount(idx, weights=np.repeat(h, m), minlength=size)
+                        cc = np.bincount(idx, minlength=size).astype(float)
+                        nz = np.nonzero(cc)[0]
+                        out.append(pd.DataFrame({
+                            "tree": k, "slot": (nz // (m * B)).astype(np.int32), "pair": ((nz // B) % m).astype(np.int32),
+                            "bin": (nz % B).astype(np.int32), "g": gg[nz], "h": hh[nz], "c": cc[nz],
+                        }))
+                    if out:
+                        yield pd.concat(out, ignore_index=True)
+
+            def make_best_splits(bc):
+              def best_splits(key, pdf):
+                _, opens_, feats_ = bc.value
+                k = int(key[0])
+                nodes = opens_[k]
+                n = len(nodes)
+                G = np.zeros((n, m, B))
+                Hs = np.zeros((n, m, B))
+                Cn = np.zeros((n, m, B))
+                at = (pdf["slot"].to_numpy(), pdf["pair"].to_numpy(), pdf["bin"].to_numpy())
+                np.add.at(G, at, pdf["g"].to_numpy())
+                np.add.at(Hs, at, pdf["h"].to_numpy())
+                np.add.at(Cn, at, pdf["c"].to_numpy())
+                GL, HL, CL = np.cumsum(G, 2), np.cumsum(Hs, 2), np.cumsum(Cn, 2)
+                Gt, Ht, Ct = GL[:, :, -1:], HL[:, :, -1:], CL[:, :, -1:]
+                GR, HR, CR = Gt - GL, Ht - HL, Ct - CL
+                score = lambda g_, h_: _soft(g_, p.l1) ** 2 / (h_ + p.l2)
+                gain = score(GL, HL) + score(GR, HR) - score(Gt, Ht)
+                gain = np.where((CL >= p.min_leaf) & (CR >= p.min_leaf), gain, -np.inf)
+                flat = gain.reshape(n, m * B)
+                best = np.argmax(flat, axis=1)
+                bg = flat[np.arange(n), best]
+                rows = np.nonzero(np.isfinite(bg) & (bg > 1e-12))[0]
+                if not len(rows):
+                    return pd.DataFrame(columns=_SPLIT_COLUMNS)
+                bp, bt = best[rows] // B, best[rows] % B
+                gl, hl, cl = GL[rows, bp, bt], HL[rows, bp, bt], CL[rows, bp, bt]
+                gr, hr, cr = GR[rows, bp, bt], HR[rows, bp, bt], CR[rows, bp, bt]
+                return pd.DataFrame({
+                    "tree": k, "node": nodes[rows].astype(np.int32), "feature": feats_[k][bp].astype(np.int32),
+                    "threshold": bt.astype(np.int32), "gain": bg[rows],
+                    "lv": -_soft(gl, p.l1) / (hl + p.l2) * p.learning_rate,
+                    "rv": -_soft(gr, p.l1) / (hr + p.l2) * p.learning_rate,
+                    "nl": cl, "nr": cr,
+                })
+
+              return best_splits
+
+            hist = scored.mapInPandas(histograms, hist_schema)
+            merged = hist.groupBy("tree", "slot", "pair", "bin").agg(F.sum("g").alias("g"), F.sum("h").alias("h"), F.sum("c").alias("c"))
+            splits = merged.groupBy("tree").applyInPandas(make_best_splits(bc), split_schema).toPandas()
+            bc.unpersist()
+            new_open = {k: np.zeros(0, dtype=np.int32) for k in range(C)}
+            for k, g in splits.groupby("tree"):
+                g = g.sort_values("gain", ascending=False).head(max(0, p.max_leaves - leaves[k]))
+                if g.empty:
+                    continue
+                lids, rids = trees[k].add_splits(
+                    g["node"].to_numpy(), g["feature"].to_numpy(), g["threshold"].to_numpy(),
+                    g["lv"].to_numpy()[:, None], g["rv"].to_numpy()[:, None],
+                )
+                leaves[k] += len(g)
+                if level + 1 < depth:
+                    ids = np.concatenate([lids, rids])
+                    cnt = np.concatenate([g["nl"].to_numpy(), g["nr"].to_numpy()])
+                    new_open[k] = ids[cnt >= 2 * p.min_leaf].astype(np.int32)
+            open_nodes = new_open
+        booster.rounds.append(trees)
+
+        arrays = [(t.arrays(), t.value[:, 0]) for t in trees]
+        steps = booster.depth_used + 1
+        bc2 = spark.sparkContext.broadcast(arrays)
+        out_schema = scored.schema
+
+        def add_round(batches, bc2=bc2):
+            arrs = bc2.value
+            for pdf in batches:
+                bins = pdf[bcols].to_numpy(dtype=np.int32)
+                for k, (a, vals) in enumerate(arrs):
+                    pdf[score_cols[k]] = pdf[score_cols[k]].to_numpy() + vals[walk(a, bins, steps)]
+                yield pdf
+
+        new_scored = scored.mapInPandas(add_round, out_schema)
+        if (rnd + 1) % 10 == 0 and spark.sparkContext.getCheckpointDir():
+            new_scored = new_scored.checkpoint(eager=True)
+        else:
+            new_scored = new_scored.persist(StorageLevel.MEMORY_AND_DISK)
+            new_scored.count()
+        scored.unpersist()
+        scored = new_scored
+        if on_round is not None and on_round(rnd + 1, booster, scored):
+            break
+    scored.unpersist()
+    return booster
+
+
+# ---------------------------------------------------------------------------
+# Scoring
+# ---------------------------------------------------------------------------
+
+
+def predict_table(model, df: DataFrame, keep: list[str]) -> DataFrame:
+    """``keep`` columns plus ``probability`` (array<double>, label-index order) for every row."""
+    binning = model.binning
+    src = df.select(*keep, *[F.col(c).cast("double").alias(f"_f{j}") for j, c in enumerate(binning.columns)])
+    fields = [src.schema[k] for k in keep]
+    schema = T.StructType(fields + [T.StructField("probability", T.ArrayType(T.DoubleType()))])
+    bc = df.sparkSession.sparkContext.broadcast(model)
+
+    def score(batches):
+        m = bc.value
+        for pdf in batches:
+            names = [f"_f{j}" for j in range(len(m.binning.columns))]
+            probs = m.leaf_values(m.binning.bin_matrix(pdf, names))
+            probs = probs / np.maximum(probs.sum(axis=1, keepdims=True), 1e-300)
+            out = pdf[keep].copy()
+            out["probability"] = list(probs)
+            yield out
+
+    return src.mapInPandas(score, schema)

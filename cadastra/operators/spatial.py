@@ -14,15 +14,20 @@ predicate afterwards.
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark import StorageLevel
+from pyspark import StorageLevel, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Task code in this module runs in Python workers; ship it by value so workers
+# need only numpy, pandas and pyspark, not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 from cadastra.functions.geometry import geometry_bbox, geometry_contains, segment_distance
 
 # Safety margin, in coordinate units, that keeps float rounding away from the

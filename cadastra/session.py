@@ -7,12 +7,18 @@ one for single-machine runs and tests.
 
 from __future__ import annotations
 
+import os
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "cadastra") -> SparkSession:
+    # local Python workers import this package from the same place as the driver
+    here = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    paths = [p for p in os.environ.get("PYTHONPATH", "").split(os.pathsep) if p]
+    if here not in paths:
+        os.environ["PYTHONPATH"] = os.pathsep.join([here, *paths])
     spark = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
