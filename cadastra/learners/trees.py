@@ -9,8 +9,9 @@ one Spark job:
    from a hash of (seed, tree, row id) and adds the row to per-batch
    histograms of (tree, node, feature, bin, class).  Only these partial sums
    leave the task, so the shuffle carries histograms, not rows.
-2. ``groupBy`` merges the partial histograms; ``applyInPandas`` picks each
-   open node's split from its own small histogram.
+2. ``groupBy(tree)`` brings each tree's partial histograms together;
+   ``applyInPandas`` sums them and picks every open node's split, vectorised
+   over the tree's nodes.
 3. The chosen splits (one row per open node) come back to the driver and
    extend the trees.
 
@@ -381,8 +382,8 @@ def fit_forest(
           return best_splits
 
         hist = binned.mapInPandas(histograms, hist_schema)
-        merged = hist.groupBy("tree", "slot", "pair", "bin", "cls").agg(F.sum("w").alias("w"))
-        splits = merged.groupBy("tree").applyInPandas(make_best_splits(level, bc), split_schema).toPandas()
+        # per-task partial histograms meet in their tree's group, which sums them while picking splits
+        splits = hist.groupBy("tree").applyInPandas(make_best_splits(level, bc), split_schema).toPandas()
         bc.unpersist()
         new_open = {t: np.zeros(0, dtype=np.int32) for t in range(p.n_trees)}
         for t, g in splits.groupby("tree"):
@@ -582,8 +583,7 @@ def fit_booster(
               return best_splits
 
             hist = scored.mapInPandas(histograms, hist_schema)
-            merged = hist.groupBy("tree", "slot", "pair", "bin").agg(F.sum("g").alias("g"), F.sum("h").alias("h"), F.sum("c").alias("c"))
-            splits = merged.groupBy("tree").applyInPandas(make_best_splits(bc), split_schema).toPandas()
+            splits = hist.groupBy("tree").applyInPandas(make_best_splits(bc), split_schema).toPandas()
             bc.unpersist()
             new_open = {k: np.zeros(0, dtype=np.int32) for k in range(C)}
             for k, g in splits.groupby("tree"):

@@ -204,7 +204,8 @@ def nearest(
     extent = math.hypot(xmax - xmin, ymax - ymin) or 1.0
     rx0, rx1, ry0, ry1 = stats["xmin"], stats["xmax"], stats["ymin"], stats["ymax"]
     area = max((rx1 - rx0) * (ry1 - ry0), (extent * 1e-6) ** 2)
-    base = max(math.sqrt(area / stats["n"]) * 2.0, (stats["seg"] or 0.0), extent / 2**20)
+    # at most seven levels: the finest cell is never below 1/64 of the extent
+    base = max(math.sqrt(area / stats["n"]) * 2.0, (stats["seg"] or 0.0), extent / 64)
     levels = max(0, math.ceil(math.log2(extent / base))) + 1
 
     if metric == "d2":
@@ -212,10 +213,10 @@ def nearest(
     else:
         dist = segment_distance(px, py, F.col("_ax"), F.col("_ay"), F.col("_bx"), F.col("_by"))
 
-    best = F.min(F.struct(F.col("_dist"), F.col(right_id), *[F.col(p) for p in payload])).alias("_best")
+    cand = F.struct(F.col("_dist"), F.col(right_id), *[F.col(p) for p in payload])
+    best = F.min(F.when(F.col("_dist").isNotNull(), cand)).alias("_best")
     settled: list[DataFrame] = []
     pending = queries
-    cached: list[DataFrame] = []
     for level in range(levels + 1):
         size = base * 2**level
         final = level == levels or size >= extent
@@ -227,23 +228,21 @@ def nearest(
             pending.withColumn("_ci", F.explode(F.sequence(F.floor(px / size) - 1, F.floor(px / size) + 1)))
             .withColumn("_cj", F.explode(F.sequence(F.floor(py / size) - 1, F.floor(py / size) + 1)))
         )
+        # each level derives from the previous one once, so the plan grows linearly
         found = (
-            probe.join(indexed, ["_ci", "_cj"])
+            probe.join(indexed, ["_ci", "_cj"], "left")
             .withColumn("_dist", dist)
             .groupBy(*key)
-            .agg(best)
-            .select(*key, "_best.*")
+            .agg(F.first("_px").alias("_px"), F.first("_py").alias("_py"), best)
+            .persist(StorageLevel.MEMORY_AND_DISK)
         )
         if final:
-            settled.append(found)
+            settled.append(found.where(F.col("_best").isNotNull()).select(*key, "_best.*"))
             break
         bound = size * size if metric == "d2" else size
-        accepted = found.where(F.col("_dist") < F.lit(bound * (1 - 1e-12)))
-        accepted = accepted.persist(StorageLevel.MEMORY_AND_DISK)
-        cached.append(accepted)
-        settled.append(accepted)
-        pending = pending.join(accepted.select(*key), key, "left_anti").persist(StorageLevel.MEMORY_AND_DISK)
-        cached.append(pending)
+        ok = F.coalesce(F.col("_best._dist") < F.lit(bound * (1 - 1e-12)), F.lit(False))
+        settled.append(found.where(ok).select(*key, "_best.*"))
+        pending = found.where(~ok).select(*key, "_px", "_py")
         if pending.isEmpty():
             break
 

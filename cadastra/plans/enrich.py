@@ -8,6 +8,9 @@ joins of ``cadastra.operators.spatial``; dimension tables join by key.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,12 +55,28 @@ DONOR_NULL_THRESHOLD = 20
 # ---------------------------------------------------------------------------
 
 
+_SHARED: dict[str, DataFrame] = {}
+
+
 def georeferenced_parcels(spark: SparkSession, root: str) -> DataFrame:
     """Distinct parcels of both files with lat, lon and landmark distances."""
+    if root in _SHARED:
+        return _SHARED[root]
     fit = fit_georeference(read_table(spark, root, "control_points"))
     return georeference(all_parcels(spark, root), fit)
 
 
+@contextmanager
+def shared_parcels(spark: SparkSession, root: str):
+    """Within the block every job reuses one persisted georeferenced parcel table."""
+    g = georeferenced_parcels(spark, root).persist(StorageLevel.MEMORY_AND_DISK)
+    _SHARED[root] = g
+    try:
+        yield g
+    finally:
+        _SHARED.pop(root, None)
+
+
 def georeference_parcels(spark: SparkSession, root: str) -> DataFrame:
     """Degrees for every parcel from the least-squares fit on control points."""
     g = georeferenced_parcels(spark, root)
