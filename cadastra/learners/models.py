@@ -181,7 +181,8 @@ def load_model(path: str, spark) -> FittedModel:
 def _impute(df: DataFrame, features: list[str], means: dict | None) -> DataFrame:
     if not means:
         return df
-    return df.fillna({c: v for c, v in means.items() if v is not None})
+    # a feature with no training value at all (e.g. an empty layer) is filled with 0
+    return df.fillna({c: (0.0 if v is None else v) for c, v in means.items()})
 
 
 def _average(parts: list[DataFrame], keep: list[str], n_classes: int) -> DataFrame:
