@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,16 +40,20 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder; a fresh temporary one only when none is set.
+    """The session's checkpoint folder, which driver and executors share.
 
-    Clusters name a shared folder in ``spark.checkpoint.dir``; that setting is
-    always respected.  Only an unset session (tests, local runs) gets its own.
+    Clusters name it in ``spark.checkpoint.dir``.  Only a local session, whose
+    driver and executors are one process, gets a temporary folder when none is
+    set; a cluster session without one is an error, because a folder on the
+    driver's disk is invisible to its executors.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured and sc.master.split("[")[0] != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     folder = configured or tempfile.mkdtemp(prefix="cadastra-ckpt-")
     sc.setCheckpointDir(folder)
     return sc.getCheckpointDir() or folder
@@ -58,3 +63,19 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Reliable checkpoint into the session's checkpoint folder."""
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def shared_path(spark: SparkSession, name: str) -> str:
+    """A new path below the session's checkpoint folder."""
+    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def save_shared(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a Parquet table in the shared folder and read it back.
+
+    Like a checkpoint it cuts the lineage and survives lost executors, but it
+    is columnar and compressed, so wide intermediate tables stay small.
+    """
+    path = shared_path(df.sparkSession, name)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
