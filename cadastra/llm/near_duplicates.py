@@ -8,10 +8,11 @@ rank can lower them, so long documents need few steps.  Documents that agree
 on a band of places are candidates; every link is confirmed on full sets.
 
 Documents with equal sets form a class with one representative, and only
-representatives are compared.  A bucket of candidates is first compared with
-one hub.  Members that the hub's links leave apart are then compared with each
-other, unless their distances to the hub already rule a link out, so groups of
-many copies cost one comparison for most members.
+representatives are compared.  The members of a bucket are compared with its
+hub, the member that shares most buckets with others, and those that links
+leave in different components go on to the next hub.  Once hubs no longer
+halve the pairs that are still open, these are compared directly.  No link is
+lost, and a group of many copies costs few comparisons for each.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadastra.llm.components import components
@@ -120,40 +121,45 @@ def near_duplicates(
     named = signed.where("doc_id is not null and set_key is not null")
     classes = save_shared(named.groupBy("set_key").agg(F.min("doc_id").alias("first_id")), "set-classes")
     members = named.join(classes, (named.set_key == classes.set_key) & (named.doc_id == classes.first_id), "left_semi")
-    buckets = members.select("doc_id", F.col("n_shingles").alias("n"), F.explode("bands").alias("bucket"))
-    hubs = buckets.groupBy("bucket").agg(F.min_by(F.struct("doc_id", "n"), "doc_id").alias("hub"), F.count("*").alias("size")).where("size > 1")
-    shared = save_shared(
-        buckets.join(hubs.select("bucket", F.col("hub.doc_id").alias("hub"), F.col("hub.n").alias("hub_n")), "bucket"), "buckets"
-    )
-    comparable = lambda n, m: F.least(n, m) * 100 >= F.greatest(n, m) * percent
-    stars = shared.where(F.col("doc_id") != F.col("hub")).select(F.col("hub").alias("a"), F.col("doc_id").alias("b")).distinct()
-    involved = shared.select("doc_id").distinct()
+    buckets = save_shared(members.select("doc_id", F.col("n_shingles").alias("n"), F.explode("bands").alias("bucket")), "buckets")
+    sizes = buckets.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    weights = buckets.join(sizes, "bucket").groupBy("doc_id").agg(F.sum("size").alias("weight"))
     sets = save_shared(
-        docs.join(involved, "doc_id", "left_semi").mapInArrow(_sets(width), "doc_id long, shingles array<long>"), "shingles"
-    )
-    near = save_shared(_similar(stars, sets), "hub-links")
-    linked = (F.col("common") * 100 >= F.col("total") * percent)
-    roots = components(near.where(linked).select("a", "b"))
-
-    # members that their bucket's hub leaves in different components
-    placed = (
-        shared.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-        .join(near.select(F.col("a").alias("hub"), F.col("b").alias("doc_id"), (1 - F.col("common") / F.col("total")).alias("far")), ["hub", "doc_id"], "left")
-        .select("bucket", "doc_id", "n", "hub", F.coalesce("root", "doc_id").alias("root"), F.coalesce("far", F.lit(0.0)).alias("far"))
-    )
-    hub_roots = placed.where("doc_id = hub").select("bucket", F.col("root").alias("hub_root"))
-    placed = placed.where("doc_id <> hub").join(hub_roots, "bucket")
-    apart = placed.where("root <> hub_root").select("bucket", *[F.col(c).alias(f"{c}_a") for c in ("doc_id", "n", "root", "far")])
-    rest = (
-        placed.join(apart, "bucket")
-        .where((F.col("root") != F.col("root_a")) & comparable(F.col("n"), F.col("n_a")))
-        .where(F.abs(F.col("far") - F.col("far_a")) <= 1 - similarity + 1e-9)
-        .select(F.least("doc_id", "doc_id_a").alias("a"), F.greatest("doc_id", "doc_id_a").alias("b"))
-        .distinct()
+        docs.join(weights, "doc_id", "left_semi").mapInArrow(_sets(width), "doc_id long, shingles array<long>"), "shingles"
     )
-    more = _similar(rest, sets).where(linked).select("a", "b")
-    links = near.where(linked).select("a", "b").unionByName(more)
-    roots = components(links).select(F.col("node").alias("first_id"), "root")
+    open_members = buckets.join(sizes.select("bucket"), "bucket").join(weights, "doc_id").withColumn("root", F.col("doc_id"))
+    links, before = None, None
+    while True:
+        open_members = save_shared(open_members, "open-buckets")
+        per_root = open_members.groupBy("bucket", "root").agg(F.count("*").cast("decimal(38,0)").alias("n"))
+        per_bucket = per_root.groupBy("bucket").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("same"))
+        n, pairs = per_bucket.agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum((F.col("n") * F.col("n") - F.col("same")) / 2), F.lit(0))).first()
+        hubs_pay = before is None or pairs > n and pairs * 2 < before
+        before = pairs
+        first, second = open_members, open_members.select("bucket", *[F.col(c).alias(f"{c}_2") for c in ("doc_id", "n", "root")])
+        if hubs_pay:
+            central = F.max_by(F.struct("doc_id", "n", "root"), F.struct("weight", -F.col("doc_id"))).alias("hub")
+            hubs = open_members.groupBy("bucket").agg(central)
+            second = hubs.select("bucket", *[F.col(f"hub.{c}").alias(f"{c}_2") for c in ("doc_id", "n", "root")])
+        comparable = F.least("n", "n_2") * 100 >= F.greatest("n", "n_2") * percent
+        once = F.lit(True) if hubs_pay else F.col("doc_id") < F.col("doc_id_2")
+        pairs_left = (
+            first.join(second, "bucket")
+            .where((F.col("root") != F.col("root_2")) & comparable & once)
+            .select(F.least("doc_id", "doc_id_2").alias("a"), F.greatest("doc_id", "doc_id_2").alias("b"))
+            .distinct()
+        )
+        found = _linked(pairs_left, sets, percent)
+        links = save_shared(found if links is None else links.unionByName(found), "links")
+        roots = components(links)
+        if not hubs_pay:
+            break
+        # a hub is compared with everything it could link, so its bucket goes on without it
+        rest = open_members.join(hubs.select("bucket", F.col("hub.doc_id").alias("doc_id")), ["bucket", "doc_id"], "left_anti")
+        rest = rest.drop("root").join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
+        divided = rest.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("bucket")
+        open_members = rest.join(divided, "bucket").select("bucket", "doc_id", "n", "weight", "root")
+    roots = roots.select(F.col("node").alias("first_id"), "root")
     found = classes.join(roots, "first_id", "left").select("set_key", F.coalesce("root", "first_id").alias("found"))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("found", "doc_id"))
     return signed.select("doc_id", "n_shingles", "set_key").join(found, "set_key", "left").select(
@@ -161,9 +167,10 @@ def near_duplicates(
     )
 
 
-def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """``pairs`` with the sizes of the intersection and the union of their shingle sets."""
+def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose full shingle sets are similar enough."""
     second = pairs.join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("second")), "b")
     both = second.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("first")), "a")
-    common: Column = F.size(F.array_intersect("first", "second"))
-    return both.select("a", "b", common.alias("common"), (F.size("first") + F.size("second") - common).alias("total"))
+    common = F.size(F.array_intersect("first", "second"))
+    both = both.select("a", "b", common.alias("common"), (F.size("first") + F.size("second")).alias("sizes"))
+    return both.where(F.col("common") * 100 >= (F.col("sizes") - F.col("common")) * percent).select("a", "b")

@@ -8,6 +8,7 @@ over the UTF-8 bytes of many texts, so no Python object is made per word.
 from __future__ import annotations
 
 import re
+import struct
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -74,26 +75,45 @@ class UnitEncoder(dict):
 
     A unit is a run of white space with the visible run after it.  Tokenizers
     that split text by pattern before merging never merge across the start of
-    such a unit, so the ids of a text are those of its units in order.  The
-    memory is emptied when it holds ``room`` units.
+    such a unit, so the ids of a text are those of its units in order.  Most
+    units are plain English letters; where the tokenizer takes such a unit for
+    one piece, it goes straight to the merges, which is three times as fast.
+    The memory is emptied when it holds ``room`` units.
     """
 
-    def __init__(self, path: str, count_only: bool = False, room: int = 600_000):
+    def __init__(self, path: str, count_only: bool = False, room: int = 800_000):
         from tokenizers import Tokenizer
 
         super().__init__()
         self.tokenizer, self.count_only, self.room = Tokenizer.from_file(path), count_only, room
+        self.merges = self.tokenizer.model
+        sample = " Ab"
+        if self.tokenizer.normalizer:
+            sample = self.tokenizer.normalizer.normalize_str(sample)
+        pieces = [p for p, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(sample)] if self.tokenizer.pre_tokenizer else []
+        self.lead = pieces[0][:-2] if len(pieces) == 1 and pieces[0][-2:] in ("Ab", "ab") else None
+        self.lowers = bool(pieces) and pieces[0].endswith("ab")
+
+    def _pack(self, ids: list[int]) -> int | bytes:
+        return len(ids) if self.count_only else struct.pack(f"<{len(ids)}I", *ids)
 
     def learn(self, texts: list[str]) -> list[list[str]]:
         """The units of each text, all of them encoded on return."""
         if len(self) > self.room:
             self.clear()
-        units = [_UNIT.findall(t) for t in texts]
-        new = [u for u in set().union(*units) if u not in self]
-        for at in range(0, len(new), 10_000):
-            some = new[at : at + 10_000]
+        units, rest = [_UNIT.findall(t) for t in texts], []
+        for unit in set().union(*units):
+            if unit not in self:
+                word = unit[1:]
+                if self.lead is not None and unit[0] == " " and word.isascii() and word.isalpha():
+                    piece = self.lead + (word.lower() if self.lowers else word)
+                    self[unit] = self._pack([t.id for t in self.merges.tokenize(piece)])
+                else:
+                    rest.append(unit)
+        for at in range(0, len(rest), 10_000):
+            some = rest[at : at + 10_000]
             encoded = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            self.update(zip(some, (len(e) for e in encoded) if self.count_only else (np.array(e.ids, "<u4").tobytes() for e in encoded)))
+            self.update((unit, self._pack(e.ids)) for unit, e in zip(some, encoded))
         return units
 
 
