@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadastra.llm import near_duplicates, packing
+from cadastra.llm import near_duplicates, packing, quality, secrets, token_counts
 from cadastra.sources.tables import read_table
 
 
@@ -29,3 +29,28 @@ def packed_pieces(spark: SparkSession, root: str, tokenizers: str | None = None)
 def near_duplicate_components(spark: SparkSession, root: str) -> DataFrame:
     """Documents with their near-duplicate component; one document of each component is kept."""
     return near_duplicates.near_duplicates(read_table(spark, root, "documents"))
+
+
+def document_token_counts(spark: SparkSession, root: str, tokenizers: str | None = None, cache: str | None = None) -> DataFrame:
+    """Tokens of every document, and whether it exceeds a context of 2048."""
+    counted = token_counts.count_tokens(read_table(spark, root, "documents"), _tokenizer(tokenizers, "word_bpe_49k.json"), cache)
+    return counted.withColumn("over_limit", F.col("n_tokens") > 2048)
+
+
+def document_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Secrets per document: counts of the known forms, a digest of their places, and all places."""
+    found = secrets.find_secrets(read_table(spark, root, "documents"))
+    written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    number = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    counts = [number(kind) for kind in secrets.BASE_KINDS]
+    base = F.filter("spans", lambda s: s["kind"].isin(*secrets.BASE_KINDS))
+    return found.select("doc_id", *counts, F.sha2(written(base), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality scores of all documents, from a network fitted outside the held-out fifth."""
+    docs = read_table(spark, root, "documents")
+    scored = quality.score_quality(docs, quality.fit_quality(docs, read_table(spark, root, "labels")))
+    return scored.select(
+        "doc_id", quality.held_out().alias("held_out"), "score", (F.col("score") >= quality.KEEP_FROM).cast("int").alias("predicted")
+    )
