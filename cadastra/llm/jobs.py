@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadastra.llm import near_duplicates, packing, quality, secrets, token_counts
+from cadastra.llm import near_duplicates, packing, quality, scoring, secrets, token_counts
 from cadastra.sources.tables import read_table
 
 
@@ -54,3 +54,8 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     return scored.select(
         "doc_id", quality.held_out().alias("held_out"), "score", (F.col("score") >= quality.KEEP_FROM).cast("int").alias("predicted")
     )
+
+
+def document_scores(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """Log10 probability of every document under the corpus's own language model, beside that of word shares."""
+    return scoring.score_documents(read_table(spark, root, "documents"), _tokenizer(tokenizers, "byte_bpe_50k.json"))

@@ -133,3 +133,20 @@ def token_counts(texts: list[str | None], path: str) -> list[int]:
     """How many subword ids each text has."""
     encoder = unit_encoder(path, True)
     return [sum(map(encoder.__getitem__, u)) for u in encoder.learn([t or "" for t in texts])]
+
+
+@lru_cache(maxsize=2)
+def _remembered_words(path: str) -> tuple[UnitEncoder, dict[bytes, bytes]]:
+    return UnitEncoder(path, room=0), {}
+
+
+def word_ids(words: list[bytes], path: str, end_id: int) -> list[bytes]:
+    """Subword ids of each UTF-8 word as it stands after a space; the empty word has ``end_id`` alone."""
+    encoder, known = _remembered_words(path)
+    if len(known) > 800_000:
+        known.clear()
+    known[b""] = struct.pack("<I", end_id)
+    new = [w for w in set(words) if w not in known]
+    units = encoder.learn([" " + w.decode("utf-8", "replace") for w in new])
+    known.update((w, b"".join(map(encoder.__getitem__, u))) for w, u in zip(new, units))
+    return list(map(known.__getitem__, words))
