@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadastra.llm import near_duplicates, packing, quality, scoring, secrets, token_counts
+from cadastra.llm import near_duplicates, packing, quality, scoring, secrets, token_counts, top_k
 from cadastra.sources.tables import read_table
 
 
@@ -59,3 +59,8 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 def document_scores(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
     """Log10 probability of every document under the corpus's own language model, beside that of word shares."""
     return scoring.score_documents(read_table(spark, root, "documents"), _tokenizer(tokenizers, "byte_bpe_50k.json"))
+
+
+def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The ten best inner products with other vectors, for every vector whose id is divisible by 100."""
+    return top_k.nearest_vectors(read_table(spark, root, "embeddings"), F.col("vec_id") % 100 == 0)
