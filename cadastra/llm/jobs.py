@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadastra.llm import near_duplicates, packing, quality, scoring, secrets, token_counts, top_k
+from cadastra.llm import leaks, near_duplicates, packing, quality, scoring, secrets, token_counts, top_k
 from cadastra.sources.tables import read_table
 
 
@@ -64,3 +64,8 @@ def document_scores(spark: SparkSession, root: str, tokenizers: str | None = Non
 def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """The ten best inner products with other vectors, for every vector whose id is divisible by 100."""
     return top_k.nearest_vectors(read_table(spark, root, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that hold benchmark items, word for word or paraphrased."""
+    return leaks.find_leaks(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
