@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadastra.llm import leaks, near_duplicates, packing, quality, scoring, secrets, token_counts, top_k
+from cadastra.llm import leaks, near_duplicates, packing, quality, repeats, scoring, secrets, token_counts, top_k
 from cadastra.sources.tables import read_table
 
 
@@ -69,3 +69,12 @@ def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Documents that hold benchmark items, word for word or paraphrased."""
     return leaks.find_leaks(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What every document keeps when passages of 50 bytes that an earlier document has are removed."""
+    cut = repeats.remove_repeats(read_table(spark, root, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["begin"])
+    return cut.select(
+        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
+    )

@@ -27,9 +27,10 @@ from cadastra.llm.words import slices, word_hashes
 
 TERMS = 1 << 14
 SIZE = 64
+COMMON_DIRECTIONS = 4
 STEP = 16
-# Items of up to 24 words are sought in passages of two steps, longer ones in passages of four.
-SPANS = ((24, 2), (60, 4))
+# Longest items, in words, that are sought in passages of two, three and four steps.
+SPANS = ((24, 2), (40, 3), (60, 4))
 LONGEST_PART = 60
 
 
@@ -43,6 +44,22 @@ def _tiles(starts: np.ndarray, length: int) -> np.ndarray:
     return np.repeat(starts[:-1], number) + length * (np.arange(number.sum()) - np.repeat(np.cumsum(number) - number, number))
 
 
+def _distinct_terms(words: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Runs of words that begin at ``first`` and their distinct terms, as pairs in order of the runs.
+
+    Repetition inside a run counts once; otherwise texts that repeat one word
+    would take all leading directions.
+    """
+    begins = np.zeros(len(words), np.int64)
+    begins[first[1:]] = 1
+    return np.divmod(np.unique(np.cumsum(begins) * TERMS + _terms(words)), TERMS)
+
+
+def _sums(groups: np.ndarray, rows: np.ndarray, table: np.ndarray, number: int) -> np.ndarray:
+    """For each group, the sum of its rows of ``table``."""
+    return np.stack([np.bincount(groups, column[rows], number) for column in np.ascontiguousarray(table.T)], axis=1)
+
+
 def _hashed(batches: Iterator[pa.RecordBatch], limit: int = 2 << 20) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     for batch in (s for b in batches for s in slices(b, limit=limit)):
         yield batch, *word_hashes(batch.column("text").to_pylist())
@@ -75,19 +92,16 @@ class LatentSpace:
     vectors: np.ndarray
 
     def blocks(self, words: np.ndarray, first: np.ndarray) -> np.ndarray:
-        """Sums of the latent vectors of runs of words that begin at ``first``."""
-        return np.add.reduceat(self.vectors[_terms(words)], first, axis=0)
+        """Sums of the latent vectors of the distinct words in each run that begins at ``first``."""
+        return _sums(*_distinct_terms(words, first), self.vectors, len(first)).astype(np.float32)
 
 
 def fit_latent_space(docs: DataFrame, seed: int = 17) -> LatentSpace | None:
     """The latent space of all passages of ``docs``; None if there is no word."""
 
     def frequencies(words: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        first = _tiles(starts, 4 * STEP)
-        passage = np.zeros(len(words), np.int64)
-        passage[first[1:]] = 1
-        seen = np.unique(np.cumsum(passage) * TERMS + _terms(words)) % TERMS
-        return np.append(np.bincount(seen, minlength=TERMS), len(first)).astype(float)
+        passage, terms = _distinct_terms(words, _tiles(starts, 4 * STEP))
+        return np.append(np.bincount(terms, minlength=TERMS), passage[-1] + 1).astype(float)
 
     counts = _arrays(docs, frequencies)
     if counts is None:
@@ -97,21 +111,19 @@ def fit_latent_space(docs: DataFrame, seed: int = 17) -> LatentSpace | None:
     weighted = draw * weights[:, None]
 
     def products(words: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        terms, first = _terms(words), _tiles(starts, 4 * STEP)
-        passages = np.add.reduceat(weighted[terms], first, axis=0)
-        rows = np.repeat(passages, np.diff(np.append(first, len(terms))), axis=0)
-        order = np.argsort(terms, kind="stable")
-        present, at = np.unique(terms[order], return_index=True)
-        sums = np.zeros((TERMS, SIZE))
-        sums[present] = np.add.reduceat(rows[order], at, axis=0)
-        return sums.ravel()
+        passage, terms = _distinct_terms(words, _tiles(starts, 4 * STEP))
+        passages = _sums(passage, terms, weighted, int(passage[-1]) + 1)
+        return _sums(terms, passage, passages, TERMS).ravel()
 
     back = _arrays(docs, products).reshape(TERMS, SIZE) * weights[:, None]
     values, turned = np.linalg.eigh((draw.T @ back + back.T @ draw) / 2)
     able = values > values[-1] * 1e-9
     half = back @ (turned[:, able] / np.sqrt(values[able]))
     left, strength, _ = np.linalg.svd(half, full_matrices=False)
-    return LatentSpace(weights, (left / np.maximum(strength, strength[0] * 1e-6) * weights[:, None]).astype(np.float32))
+    # the first few directions tell languages apart, not passages
+    first = COMMON_DIRECTIONS if len(strength) > 2 * COMMON_DIRECTIONS else 0
+    scaled = left / np.maximum(strength, strength[0] * 1e-6) * weights[:, None]
+    return LatentSpace(weights, scaled[:, first:].astype(np.float32))
 
 
 @dataclass
@@ -204,7 +216,7 @@ def _seek(shared, cosine: float, copied: float, paraphrased: float):
 
 
 def find_leaks(
-    docs: DataFrame, benchmark: DataFrame, cosine: float = 0.45, copied: float = 0.65, paraphrased: float = 0.5, block: int = 4096
+    docs: DataFrame, benchmark: DataFrame, cosine: float = 0.35, copied: float = 0.65, paraphrased: float = 0.5, block: int = 4096
 ) -> DataFrame:
     """Documents that hold benchmark items: ``doc_id``, ``item_id`` and ``overlap``, the share of the item's words found in order.
 

@@ -158,3 +158,14 @@ def score_quality(docs: DataFrame, network: ByteConvNet) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(network.score(texts), pa.float64())], names=["doc_id", "score"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, score double")
+
+
+def keep_good(docs: DataFrame, network: ByteConvNet, least: float = KEEP_FROM) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose text scores at least ``least``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (s for b in batches for s in slices(b, limit=1 << 20)):
+            texts = [(t or "").encode("utf-8", "surrogatepass") for t in batch.column("text").to_pylist()]
+            yield batch.filter(pa.array(network.score(texts) >= least))
+
+    return docs.mapInArrow(run, docs.schema)

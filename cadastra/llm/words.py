@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 import struct
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -39,6 +39,14 @@ def _powers(base: int, size: int) -> np.ndarray:
     return np.multiply.accumulate(factors)
 
 
+def letter_sums(data: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function that gives a 64-bit value for the bytes from each begin to each end, the same for equal strings."""
+    size = 1 << max(20, int(len(data)).bit_length())
+    total = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_LETTERS[data] * _powers(_BASE, size)[: len(data)], out=total[1:])
+    return lambda begin, end: (total[end] - total[begin]) * _powers(_INVERSE, size)[begin]
+
+
 def word_hashes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words in order, and where each text's words begin.
 
@@ -53,10 +61,7 @@ def word_hashes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     inside[1:] = (data != 32) & ((data < 9) | (data > 13))
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     begin, end = edges[::2], edges[1::2]
-    size = 1 << max(20, int(len(data)).bit_length())
-    total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_LETTERS[data] * _powers(_BASE, size)[: len(data)], out=total[1:])
-    hashes = mix((total[end] - total[begin]) * _powers(_INVERSE, size)[begin])
+    hashes = mix(letter_sums(data)(begin, end))
     return hashes, np.concatenate([[0], np.searchsorted(begin, ends)]).astype(np.int64)
 
 
