@@ -13,7 +13,6 @@ JOB_MODULES = (
     "cadastra.plans.neighbours",
     "cadastra.plans.modeling",
     "cadastra.sources.triples",
-    "cadastra.sources.layer_files",
     "cadastra.streaming.jobs",
 )
 
@@ -21,11 +20,7 @@ JOB_MODULES = (
 def job(name: str) -> Callable:
     """The job function called ``name``."""
     for module in JOB_MODULES:
-        try:
-            mod = importlib.import_module(module)
-        except ModuleNotFoundError:
-            continue
-        fn = getattr(mod, name, None)
+        fn = getattr(importlib.import_module(module), name, None)
         if callable(fn):
             return fn
     raise KeyError(name)

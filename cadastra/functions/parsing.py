@@ -16,9 +16,14 @@ from pyspark.sql import functions as F
 DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 
 
+def trimmed(text: Column) -> Column:
+    """The text without white space of any kind at its ends."""
+    return F.trim(text, F.lit(" \t\n\r\f\x0b"))
+
+
 def decimal_or_null(text: Column) -> Column:
     """The trimmed text as a double if it is a plain decimal number, else NULL."""
-    t = F.trim(text)
+    t = trimmed(text)
     return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
 
 
@@ -29,4 +34,4 @@ def decimal_without_commas(text: Column) -> Column:
 
 def normalise_postal_code(code: Column) -> Column:
     """Trim white space, then drop one trailing '.0' ('28013.0' -> '28013')."""
-    return F.regexp_replace(F.trim(code), r"\.0$", "")
+    return F.regexp_replace(trimmed(code), r"\.0$", "")

@@ -67,8 +67,8 @@ def box_count(
     pre-counted per cell (and group) before any join, so a cell that lies
     wholly inside a left box joins as one pre-aggregated row however dense it
     is.  Only cells on the rim of the box join individual points and apply the
-    exact test.  Work per left row is bounded by the number of cells in its box
-    plus the points on its rim, not by the density of the right side.
+    exact test.  Work per left row is the number of cells in its box plus the
+    points on its rim, so it still grows with the density there.
 
     Returns ``key + group + [n]`` for pairs with at least one match.
     """
@@ -88,8 +88,8 @@ def box_count(
     boxes = (
         left.select(*[F.col(k) for k in key], F.col(left_xy[0]).alias("_lx"), F.col(left_xy[1]).alias("_ly"))
         .where(lx.isNotNull() & ly.isNotNull())
-        .withColumn("_ci", F.explode(_cells(lx - F.lit(half_x), lx + F.lit(half_x), cx, pad=1)))
-        .withColumn("_cj", F.explode(_cells(ly - F.lit(half_y), ly + F.lit(half_y), cy, pad=1)))
+        .withColumn("_ci", F.explode(_cells(lx - F.lit(half_x + _INTERIOR_MARGIN), lx + F.lit(half_x + _INTERIOR_MARGIN), cx)))
+        .withColumn("_cj", F.explode(_cells(ly - F.lit(half_y + _INTERIOR_MARGIN), ly + F.lit(half_y + _INTERIOR_MARGIN), cy)))
     )
     ci, cj = F.col("_ci"), F.col("_cj")
     interior = (
@@ -381,7 +381,7 @@ def box_median(
     # chunk count per tile from the tile sizes (one row per occupied tile)
     tiles = q.groupBy("_ti", "_tj").agg(F.count(F.lit(1)).alias("_nq"))
     tiles = tiles.withColumn("_chunks", F.ceil(F.col("_nq") / F.lit(max_queries_per_task)).cast("int"))
-    q = q.join(F.broadcast(tiles.select("_ti", "_tj", "_chunks")), ["_ti", "_tj"])
+    q = q.join(tiles.select("_ti", "_tj", "_chunks"), ["_ti", "_tj"])
     q = q.withColumn("_chunk", F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.col("_chunks")).cast("int"))
 
     r = right.select(F.col(right_xy[0]).alias("_rx"), F.col(right_xy[1]).alias("_ry"), *[F.col(c).cast("double").alias(c) for c in columns])
@@ -390,7 +390,7 @@ def box_median(
         r.withColumn("_ti", F.explode(_cells(F.col("_rx") - F.lit(half_x), F.col("_rx") + F.lit(half_x), tx, pad=1)))
         .withColumn("_tj", F.explode(_cells(F.col("_ry") - F.lit(half_y), F.col("_ry") + F.lit(half_y), ty, pad=1)))
     )
-    r = r.join(F.broadcast(tiles.select("_ti", "_tj", "_chunks")), ["_ti", "_tj"])
+    r = r.join(tiles.select("_ti", "_tj", "_chunks"), ["_ti", "_tj"])
     r = r.withColumn("_chunk", F.explode(F.sequence(F.lit(0), F.col("_chunks") - 1)))
 
     key_fields = [left.schema[k] for k in key]

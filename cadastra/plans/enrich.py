@@ -127,7 +127,7 @@ def poi_counts_2km(spark: SparkSession, root: str, radius_km: float = 2.0) -> Da
     parcels = _positions(spark, root)
     pts = L.feature_points(spark, root)
     counts = S.box_count(
-        parcels, pts, KEY, radius_km * LON_PER_KM, radius_km * LAT_PER_KM, group=["layer"], around="right"
+        parcels, pts, KEY, radius_km * LON_PER_KM, radius_km * LAT_PER_KM, group=["layer"], around="left"
     )
     names = _layer_names(read_table(spark, root, "poi_features"))
     per_parcel = counts.groupBy(*KEY).agg(F.map_from_entries(F.collect_list(F.struct("layer", "n"))).alias("_m"))
@@ -140,7 +140,7 @@ def bus_stops_2km(spark: SparkSession, root: str, radius_km: float = 2.0) -> Dat
     """Per parcel, the bus-stop positions of both networks in the closed box."""
     parcels = _positions(spark, root)
     stops = extract_bus_stops(spark, root)
-    counts = S.box_count(parcels, stops, KEY, radius_km * LON_PER_KM, radius_km * LAT_PER_KM, around="right")
+    counts = S.box_count(parcels, stops, KEY, radius_km * LON_PER_KM, radius_km * LAT_PER_KM, around="left")
     return parcels.select(*KEY).join(counts, KEY, "left").select(
         *KEY, F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("paradas_bus")
     )

@@ -238,7 +238,7 @@ def category_codes(spark: SparkSession, root: str, column: str = QUALITY) -> Dat
     p = all_parcels(spark, root)
     vocab = p.where((F.col("source") == "train") & F.col(column).isNotNull()).select(column).distinct()
     vocab = vocab.select(column, (F.row_number().over(Window.orderBy(column)) - 1).cast("int").alias("code"))
-    return p.select("source", "ID", column).join(F.broadcast(vocab), column, "left").select("source", "ID", "code")
+    return p.select("source", "ID", column).join(vocab, column, "left").select("source", "ID", "code")
 
 
 def one_hot_categories(spark: SparkSession, root: str, column: str = QUALITY) -> DataFrame:
@@ -277,7 +277,7 @@ def ordered_target_encoding_of(
         F.coalesce(F.sum("_bs").over(w), F.lit(0.0)).alias("_os"),
         F.coalesce(F.sum("_bc").over(w), F.lit(0)).alias("_oc"),
     )
-    t = t.join(F.broadcast(off), t["_cat"].eqNullSafe(off["_ocat"]) & (t["_b"] == off["_ob"]))
+    t = t.join(off, t["_cat"].eqNullSafe(off["_ocat"]) & (t["_b"] == off["_ob"]))
     inner = Window.partitionBy("_cat", "_b").orderBy(key).rowsBetween(Window.unboundedPreceding, -1)
     run_s = F.coalesce(F.sum("_y").over(inner), F.lit(0.0))
     run_c = F.coalesce(F.count("_y").over(inner), F.lit(0))
@@ -285,7 +285,7 @@ def ordered_target_encoding_of(
 
     totals = tot.groupBy("_cat").agg(F.sum("_bs").alias("_ts"), F.sum("_bc").alias("_tc"))
     s = score.select(key, F.col(column).alias("_cat"))
-    s = s.join(F.broadcast(totals.withColumnRenamed("_cat", "_tcat")), s["_cat"].eqNullSafe(F.col("_tcat")), "left")
+    s = s.join(totals.withColumnRenamed("_cat", "_tcat"), s["_cat"].eqNullSafe(F.col("_tcat")), "left")
     enc = F.when(F.col("_tc") >= 2, (F.col("_ts") + F.lit(p)) / (F.col("_tc") + 1)).otherwise(F.lit(p))
     enc_score = s.select(key, enc.alias("encoded"))
     return enc_train, enc_score
@@ -295,7 +295,7 @@ def ordered_target_encoding(spark: SparkSession, root: str, column: str = QUALIT
     """Ordered target encoding of the quality grade by the class code."""
     train = train_parcels(spark, root)
     labels = label_index_table(train)
-    t = train.join(F.broadcast(labels), LABEL)
+    t = train.join(labels, LABEL)
     et, es = ordered_target_encoding_of(t, score_parcels(spark, root), column, "label_index")
     return et.withColumn("source", F.lit("train")).unionByName(es.withColumn("source", F.lit("score"))).select(
         "source", "ID", "encoded"
@@ -313,7 +313,7 @@ def predicted_class_argmax(spark: SparkSession, root: str) -> DataFrame:
     cols = ["Q_R_4_0_5", "Q_G_3_0_5", "Q_B_2_0_5", "Q_NIR_8_0_5", "Q_R_4_0_9", "Q_G_3_0_9", "Q_B_2_0_9"]
     scored = train.select("ID", argmax_index(F.array(*[F.col(c) for c in cols])).alias("class_index"))
     labels = label_index_table(train).withColumnRenamed("label_index", "class_index")
-    return scored.join(F.broadcast(labels), "class_index", "left").select("ID", "class_index", LABEL)
+    return scored.join(labels, "class_index", "left").select("ID", "class_index", LABEL)
 
 
 def balanced_class_weights_of(df: DataFrame, label: str = LABEL) -> DataFrame:
@@ -386,7 +386,7 @@ def _stand_in_predictions(spark: SparkSession, root: str) -> DataFrame:
     labels = label_index_table(train)
     pred = labels.select(F.col("label_index").alias("_pi"), F.col(LABEL).alias("_pred"))
     t = train.select("ID", LABEL, (F.col("CONTRUCTIONYEAR") % 7).alias("_pi"))
-    return t.join(F.broadcast(pred), "_pi", "left")
+    return t.join(pred, "_pi", "left")
 
 
 def confusion_matrix(spark: SparkSession, root: str) -> DataFrame:
