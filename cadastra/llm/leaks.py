@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from cadastra.llm.words import slices, word_hashes
 
 TERMS = 1 << 14
-SIZE = 64
+SIZE = 48
 COMMON_DIRECTIONS = 4
 STEP = 16
 # Longest items, in words, that are sought in passages of two, three and four steps.
@@ -65,22 +65,26 @@ def _hashed(batches: Iterator[pa.RecordBatch], limit: int = 2 << 20) -> Iterator
         yield batch, *word_hashes(batch.column("text").to_pylist())
 
 
+def _array(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, "<f4").astype(float)
+
+
 def _arrays(docs: DataFrame, compute) -> np.ndarray | None:
     """The sum over all tasks of the arrays that ``compute`` makes of its hashed texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = reduce(np.add, (compute(words, starts) for _, words, starts in _hashed(batches) if len(words)), np.zeros(1))
         part = TaskContext.get().partitionId()
-        yield pa.RecordBatch.from_arrays([pa.array([part]), pa.array([total.tobytes()], pa.binary())], names=["part", "sums"])
+        yield pa.RecordBatch.from_arrays([pa.array([part]), pa.array([total.astype("<f4").tobytes()], pa.binary())], names=["part", "sums"])
 
     def add(group: pd.DataFrame) -> pd.DataFrame:
-        total = reduce(np.add, map(np.frombuffer, group["sums"]))
-        return pd.DataFrame({"part": [group["part"][0]], "sums": [total.tobytes()]})
+        total = reduce(np.add, map(_array, group["sums"]))
+        return pd.DataFrame({"part": [group["part"][0]], "sums": [total.astype("<f4").tobytes()]})
 
     sums = docs.select("text").mapInArrow(run, "part long, sums binary")
-    for groups in (256, 8):  # few arrays reach any one task, and eight the driver
+    for groups in (256, 16, 2):  # few arrays reach any one task, and two the driver
         sums = sums.withColumn("part", F.col("part") % groups).groupBy("part").applyInPandas(add, "part long, sums binary")
-    total = reduce(np.add, (np.frombuffer(r["sums"]) for r in sorted(sums.collect(), key=lambda r: r["part"])), np.zeros(1))
+    total = reduce(np.add, (_array(r["sums"]) for r in sorted(sums.collect(), key=lambda r: r["part"])), np.zeros(1))
     return total if len(total) > 1 else None
 
 

@@ -70,7 +70,7 @@ def highest_entropy(string: Column, window: int = WINDOW) -> Column:
     Entropy is log2(w) - sum(n * log2(n)) / w over the character counts n of a
     window of w characters; each step corrects the sum for two counts only.
     """
-    codes = F.transform(F.split(string, "(?!^)", -1), lambda c: F.ascii(c))
+    codes = F.transform(F.split(string, r"(?!^)(?!\z)", -1), lambda c: F.ascii(c))
     leaving = F.concat(F.array_repeat(F.lit(-1), window), codes)
     moves = F.arrays_zip(codes.alias("enters"), leaving.alias("leaves"))
     moves = F.transform(moves, lambda m: F.struct(m["enters"].alias("enters"), m["leaves"].alias("leaves")))
