@@ -8,11 +8,12 @@ rank can lower them, so long documents need few steps.  Documents that agree
 on a band of places are candidates; every link is confirmed on full sets.
 
 Documents with equal sets form a class with one representative, and only
-representatives are compared.  The members of a bucket are compared with its
-hub, the member that shares most buckets with others, and those that links
-leave in different components go on to the next hub.  Once hubs no longer
-halve the pairs that are still open, these are compared directly.  No link is
-lost, and a group of many copies costs few comparisons for each.
+representatives are compared.  The members of a bucket are compared with a few
+hubs, members that share most buckets with others, and those that links leave
+in different components go on to the next hubs.  Once hubs hardly lower the
+number of pairs that are still open, or few are left, these are compared
+directly.  No link is lost, and a group of many copies costs few comparisons
+for each.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ from cadastra.llm.words import mix, slices, word_hashes
 from cadastra.session import save_shared
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
+# Hubs of a bucket in each round.
+HUBS = 4
 
 
 def shingle_sets(texts: list[str | None], width: int) -> Iterator[np.ndarray]:
@@ -134,12 +137,12 @@ def near_duplicates(
         per_root = open_members.groupBy("bucket", "root").agg(F.count("*").cast("decimal(38,0)").alias("n"))
         per_bucket = per_root.groupBy("bucket").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("same"))
         n, pairs = per_bucket.agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum((F.col("n") * F.col("n") - F.col("same")) / 2), F.lit(0))).first()
-        hubs_pay = before is None or pairs > n and pairs * 2 < before
+        hubs_pay = before is None or pairs > n and pairs * 20 < before * 19
         before = pairs
         first, second = open_members, open_members.select("bucket", *[F.col(c).alias(f"{c}_2") for c in ("doc_id", "n", "root")])
         if hubs_pay:
             central = F.max_by(F.struct("doc_id", "n", "root"), F.struct("weight", -F.col("doc_id"))).alias("hub")
-            hubs = open_members.groupBy("bucket").agg(central)
+            hubs = open_members.groupBy("bucket", F.pmod(F.xxhash64("doc_id"), F.lit(HUBS))).agg(central)
             second = hubs.select("bucket", *[F.col(f"hub.{c}").alias(f"{c}_2") for c in ("doc_id", "n", "root")])
         comparable = F.least("n", "n_2") * 100 >= F.greatest("n", "n_2") * percent
         once = F.lit(True) if hubs_pay else F.col("doc_id") < F.col("doc_id_2")
