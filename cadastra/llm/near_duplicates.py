@@ -10,9 +10,9 @@ on a band of places are candidates; every link is confirmed on full sets.
 Documents with equal sets form a class with one representative, and only
 representatives are compared.  The members of a bucket are compared with a few
 hubs, members that share most buckets with others, and those that links leave
-in different components go on to the next hubs.  Once hubs hardly lower the
-number of pairs that are still open, or few are left, these are compared
-directly.  No link is lost, and a group of many copies costs few comparisons
+in different components go on to the next hubs.  Once hubs no longer
+halve the number of pairs that are still open, or few are left, these are
+compared directly.  No link is lost, and a group of many copies costs few comparisons
 for each.
 """
 
@@ -137,7 +137,7 @@ def near_duplicates(
         per_root = open_members.groupBy("bucket", "root").agg(F.count("*").cast("decimal(38,0)").alias("n"))
         per_bucket = per_root.groupBy("bucket").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("same"))
         n, pairs = per_bucket.agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum((F.col("n") * F.col("n") - F.col("same")) / 2), F.lit(0))).first()
-        hubs_pay = before is None or pairs > n and pairs * 20 < before * 19
+        hubs_pay = before is None or pairs > n and pairs * 2 < before
         before = pairs
         first, second = open_members, open_members.select("bucket", *[F.col(c).alias(f"{c}_2") for c in ("doc_id", "n", "root")])
         if hubs_pay:
