@@ -8,12 +8,12 @@ rank can lower them, so long documents need few steps.  Documents that agree
 on a band of places are candidates; every link is confirmed on full sets.
 
 Documents with equal sets form a class with one representative, and only
-representatives are compared.  The members of a bucket are compared with a few
-hubs, members that share most buckets with others, and those that links leave
-in different components go on to the next hubs.  Once hubs no longer
-halve the number of pairs that are still open, or few are left, these are
-compared directly.  No link is lost, and a group of many copies costs few comparisons
-for each.
+representatives are compared.  The members of a bucket are first compared with
+a few hubs, members that share most buckets with others, which joins most of a
+large group at little cost for each copy.  Members that still stand in different
+components are compared by their rarest shingles: two similar sets share one
+so early in the order of rarity that enough common shingles can follow it.  That
+holds for every pair above the similarity, so no link between components is lost.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadastra.llm.components import components
@@ -31,7 +31,7 @@ from cadastra.llm.words import mix, slices, word_hashes
 from cadastra.session import save_shared
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
-# Hubs of a bucket in each round.
+# Hubs of a bucket.
 HUBS = 4
 
 
@@ -130,38 +130,21 @@ def near_duplicates(
     sets = save_shared(
         docs.join(weights, "doc_id", "left_semi").mapInArrow(_sets(width), "doc_id long, shingles array<long>"), "shingles"
     )
-    open_members = buckets.join(sizes.select("bucket"), "bucket").join(weights, "doc_id").withColumn("root", F.col("doc_id"))
-    links, before = None, None
-    while True:
-        open_members = save_shared(open_members, "open-buckets")
-        per_root = open_members.groupBy("bucket", "root").agg(F.count("*").cast("decimal(38,0)").alias("n"))
-        per_bucket = per_root.groupBy("bucket").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("same"))
-        n, pairs = per_bucket.agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum((F.col("n") * F.col("n") - F.col("same")) / 2), F.lit(0))).first()
-        hubs_pay = before is None or pairs > n and pairs * 2 < before
-        before = pairs
-        first, second = open_members, open_members.select("bucket", *[F.col(c).alias(f"{c}_2") for c in ("doc_id", "n", "root")])
-        if hubs_pay:
-            central = F.max_by(F.struct("doc_id", "n", "root"), F.struct("weight", -F.col("doc_id"))).alias("hub")
-            hubs = open_members.groupBy("bucket", F.pmod(F.xxhash64("doc_id"), F.lit(HUBS))).agg(central)
-            second = hubs.select("bucket", *[F.col(f"hub.{c}").alias(f"{c}_2") for c in ("doc_id", "n", "root")])
-        comparable = F.least("n", "n_2") * 100 >= F.greatest("n", "n_2") * percent
-        once = F.lit(True) if hubs_pay else F.col("doc_id") < F.col("doc_id_2")
-        pairs_left = (
-            first.join(second, "bucket")
-            .where((F.col("root") != F.col("root_2")) & comparable & once)
-            .select(F.least("doc_id", "doc_id_2").alias("a"), F.greatest("doc_id", "doc_id_2").alias("b"))
-            .distinct()
-        )
-        found = _linked(pairs_left, sets, percent)
-        links = save_shared(found if links is None else links.unionByName(found), "links")
-        roots = components(links)
-        if not hubs_pay:
-            break
-        # a hub is compared with everything it could link, so its bucket goes on without it
-        rest = open_members.join(hubs.select("bucket", F.col("hub.doc_id").alias("doc_id")), ["bucket", "doc_id"], "left_anti")
-        rest = rest.drop("root").join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
-        divided = rest.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("bucket")
-        open_members = rest.join(divided, "bucket").select("bucket", "doc_id", "n", "weight", "root")
+    members = save_shared(buckets.join(sizes.select("bucket"), "bucket").join(weights, "doc_id"), "bucket-members")
+    central = F.max_by(F.struct("doc_id", "n"), F.struct("weight", -F.col("doc_id"))).alias("hub")
+    hubs = members.groupBy("bucket", F.pmod(F.xxhash64("doc_id"), F.lit(HUBS))).agg(central)
+    near_hubs = (
+        members.join(hubs.select("bucket", F.col("hub.doc_id").alias("hub_id"), F.col("hub.n").alias("hub_n")), "bucket")
+        .where((F.col("doc_id") != F.col("hub_id")) & (F.least("n", "hub_n") * 100 >= F.greatest("n", "hub_n") * percent))
+        .select(F.least("doc_id", "hub_id").alias("a"), F.greatest("doc_id", "hub_id").alias("b"))
+        .distinct()
+    )
+    links = save_shared(_linked(near_hubs, sets, percent), "hub-links")
+    roots = components(links).withColumnRenamed("node", "doc_id")
+    members = members.join(roots, "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
+    divided = members.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    apart = save_shared(members.join(divided, "bucket", "left_semi").select("doc_id", "n", "root").distinct(), "apart")
+    roots = components(links.unionByName(_linked(_rare_pairs(apart, sets, percent), sets, percent)))
     roots = roots.select(F.col("node").alias("first_id"), "root")
     found = classes.join(roots, "first_id", "left").select("set_key", F.coalesce("root", "first_id").alias("found"))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("found", "doc_id"))
@@ -170,6 +153,28 @@ def near_duplicates(
     )
 
 
+def _rare_pairs(apart: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """All pairs with different roots whose sets can be similar enough, judged by one common shingle each.
+
+    Shingles are ordered by how many documents hold them.  ``rest`` counts the
+    shingles of a document from one on that documents with other roots hold too;
+    after the first that two documents share, no more than that can be common.
+    """
+    shingles = apart.join(sets, "doc_id").select("doc_id", "n", "root", F.explode("shingles").alias("shingle"))
+    held = shingles.groupBy("shingle").agg(F.count("*").alias("docs"), F.min("root").alias("low"), F.max("root").alias("high"))
+    rest = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("docs"), F.desc("shingle")))
+    early = shingles.join(held.where("low < high").select("shingle", "docs"), "shingle").withColumn("rest", rest)
+    early = save_shared(early.where(F.col("rest") * 100 >= F.col("n") * percent).drop("docs"), "rare-shingles")
+    # one side leaves out each shingle's most frequent root, so a large component is not compared with itself
+    by_root = early.groupBy("shingle", "root").agg(F.count("*").alias("docs"))
+    main = by_root.groupBy("shingle").agg(F.max_by("root", F.struct("docs", "root")).alias("main"), F.count("*").alias("roots"))
+    minor = early.join(main.where("roots > 1"), "shingle").where("root <> main").drop("main", "roots")
+    other = early.select("shingle", *[F.col(c).alias(f"{c}_2") for c in ("doc_id", "n", "root", "rest")])
+    enough = F.least("rest", "rest_2") * (100 + percent) >= (F.col("n") + F.col("n_2")) * percent
+    pairs = minor.join(other, "shingle").where((F.col("root") != F.col("root_2")) & enough)
+    return pairs.select(F.least("doc_id", "doc_id_2").alias("a"), F.greatest("doc_id", "doc_id_2").alias("b")).distinct()
+
+
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full shingle sets are similar enough."""
     second = pairs.join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("second")), "b")
