@@ -13,6 +13,7 @@ import json
 from dataclasses import asdict, dataclass, field
 
 import numpy as np
+from pyspark.ml.feature import PCA, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -106,9 +107,7 @@ class PrincipalComponents:
 def fit_pca(train: DataFrame, columns: list[str], k: int, impute: dict[str, float | None] | None = None) -> PrincipalComponents:
     """Principal components of the (imputed) columns, centred, not scaled.
 
-    Two passes: column means, then the centred cross-product sums (the
-    covariance up to a factor) in one wide aggregation; the small d x d
-    eigenproblem is solved on the driver.  Each component is signed so that
+    MLlib sums the covariance of whole vectors.  Each component is signed so that
     its entry of largest magnitude is positive.
     """
     vals = []
@@ -120,18 +119,9 @@ def fit_pca(train: DataFrame, columns: list[str], k: int, impute: dict[str, floa
     rows = train.select(*[v.alias(f"_v{i}") for i, v in enumerate(vals)]).dropna()
     mean_row = rows.agg(*[F.avg(f"_v{i}").alias(f"m{i}") for i in range(len(columns))]).first()
     means = [mean_row[f"m{i}"] for i in range(len(columns))]
-    d = len(columns)
-    cent = [F.col(f"_v{i}") - F.lit(means[i]) for i in range(d)]
-    sums = rows.agg(*[F.sum(cent[i] * cent[j]).alias(f"s{i}_{j}") for i in range(d) for j in range(i, d)]).first()
-    cov = np.zeros((d, d))
-    for i in range(d):
-        for j in range(i, d):
-            cov[i, j] = cov[j, i] = sums[f"s{i}_{j}"] or 0.0
-    w, v = np.linalg.eigh(cov)
-    order = np.argsort(w)[::-1][:k]
+    vectors = VectorAssembler(inputCols=rows.columns, outputCol="_x").transform(rows).select("_x")
     comps = []
-    for idx in order:
-        vec = v[:, idx]
+    for vec in PCA(k=k, inputCol="_x", outputCol="_y").fit(vectors).pc.toArray().T:
         if vec[np.argmax(np.abs(vec))] < 0:
             vec = -vec
         comps.append([float(x) for x in vec])

@@ -129,10 +129,10 @@ def poi_counts_2km(spark: SparkSession, root: str, radius_km: float = 2.0) -> Da
     counts = S.box_count(
         parcels, pts, KEY, radius_km * LON_PER_KM, radius_km * LAT_PER_KM, group=["layer"], around="left"
     )
-    names = _layer_names(read_table(spark, root, "poi_features"))
+    layers = read_table(spark, root, "poi_features").agg(F.sort_array(F.collect_set("layer")))
     per_parcel = counts.groupBy(*KEY).agg(F.map_from_entries(F.collect_list(F.struct("layer", "n"))).alias("_m"))
     out = parcels.select(*KEY).join(per_parcel, KEY, "left")
-    out = out.withColumn("layer", F.explode(F.array(*[F.lit(n) for n in names])))
+    out = out.withColumn("layer", F.explode(layers.scalar()))
     return out.select(*KEY, "layer", F.coalesce(F.col("_m")[F.col("layer")], F.lit(0)).cast("long").alias("n"))
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from cadastra.operators import sampling as SA
+from cadastra.session import save_shared
 from cadastra.sources.tables import (
     BAND_NAMES,
     BANDS,
@@ -253,7 +254,7 @@ def one_hot_categories(spark: SparkSession, root: str, column: str = QUALITY) ->
 
 
 def ordered_target_encoding_of(
-    train: DataFrame, score: DataFrame, column: str, target: str, key: str = "ID", prefix_len: int = 2
+    train: DataFrame, score: DataFrame, column: str, target: str, key: str = "ID"
 ) -> tuple[DataFrame, DataFrame]:
     """Ordered target encoding of ``column`` by ``target`` in ascending ``key`` order.
 
@@ -261,14 +262,15 @@ def ordered_target_encoding_of(
     p the overall target mean.  Scoring row: (category total + p) / (count + 1)
     when the category has at least two training rows, else p.
 
-    Running sums never use a window over a whole category: ``key`` prefixes
-    give order-preserving buckets, bucket totals are prefix-summed over the
+    Running sums never use a window over a whole category: ``key`` ranges of
+    about equal size are the buckets, bucket totals are prefix-summed over the
     small (category, bucket) table, and the row-level window runs inside one
     (category, bucket).
     """
     p = train.agg(F.avg(F.col(target).cast("double"))).first()[0]
     t = train.select(key, F.col(column).alias("_cat"), F.col(target).cast("double").alias("_y"))
-    t = t.withColumn("_b", F.substring(F.col(key), 1, prefix_len))
+    # written once, because ranges are drawn from a sample and must be the same in both uses below
+    t = save_shared(t.repartitionByRange(key).withColumn("_b", F.spark_partition_id()), "key-ranges")
     tot = t.groupBy("_cat", "_b").agg(F.sum("_y").alias("_bs"), F.count(F.lit(1)).alias("_bc"))
     w = Window.partitionBy("_cat").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     off = tot.select(
