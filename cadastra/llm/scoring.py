@@ -7,8 +7,8 @@ probabilities, so words never seen still have one.
 
 Counting and scoring read every document.  The attention weights are trained
 where the documents are, by every task on its own share, and averaged; each
-round uses another fixed fraction of the training documents, so what the model
-learns from grows with the corpus.  The most frequent words, up to a fixed
+round uses another part of the training documents, and all rounds together use
+every one of them once.  The most frequent words, up to a fixed
 number, are known to every task; counts of all others are joined.
 """
 
@@ -108,11 +108,11 @@ def _average(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"part": [part], "tokens": [tokens], "weights": [(total / tokens).astype("<f4").tobytes()]})
 
 
-def fit_attention(docs: DataFrame, vocabulary: Vocabulary, tokenizer: str, size: int, rounds: int = 2, one_in: int = 16) -> AttentionModel:
-    """Train on one document in ``one_in`` per round, chosen by a hash, in as many tasks as there are partitions."""
+def fit_attention(docs: DataFrame, vocabulary: Vocabulary, tokenizer: str, size: int, rounds: int = 4) -> AttentionModel:
+    """Train on every document once, in ``rounds`` parts chosen by a hash, each in as many tasks as there are partitions."""
     model = AttentionModel()
     for turn in range(rounds):
-        chosen = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(one_in)) == turn).select("text")
+        chosen = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(rounds)) == turn).select("text")
         schema = "part long, tokens double, weights binary"
         local = chosen.mapInArrow(_train(model, vocabulary, tokenizer, size, 0.004 / (1 + 2 * turn)), schema)
         means = local.groupBy("part").applyInPandas(lambda group: next(_average(iter([group]))), schema).collect()
