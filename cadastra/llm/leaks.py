@@ -1,13 +1,12 @@
-"""Find benchmark items in documents by latent semantic retrieval and word-level checks.
-
-Passages of all documents form a TF-IDF matrix with hashed terms.  Its leading
-singular vectors come from one distributed pass: every task multiplies its
-passages by the same random matrix and back, the products are added up, and a
-small decomposition of the sum gives the vectors (randomised SVD in Nystrom
-form).  Passages and items are compared by cosine in that space, each direction
-scaled to the same weight.  A candidate is a leak if the longest common
-subsequence of words covers most of the item, or, for paraphrases, a good part
-of it together with the item's answer, its last sentence.
+"""Find benchmark items in documents by shared words and word-level checks.
+
+A document holds an item if the longest common subsequence of words of the item
+and a stretch of the document covers most of the item, or, for paraphrases, a
+good part of it together with the item's answer, its last sentence.  Such a
+stretch has at least half of the item's words, so it also has some of those that
+are rarest in the texts at hand.  Only stretches with enough of these are
+compared, which leaves out no leak: a stretch without them cannot reach the
+shares asked for.
 """
 
 from __future__ import annotations
@@ -19,131 +18,44 @@ from functools import reduce
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadastra.llm.words import slices, word_hashes
 
-TERMS = 1 << 14
-SIZE = 48
-COMMON_DIRECTIONS = 4
 STEP = 16
-# Longest items, in words, that are sought in passages of two, three and four steps.
-SPANS = ((24, 2), (40, 3), (60, 4))
+# Longest items, in words, that are sought in stretches of four, five and six steps.
+SPANS = ((24, 4), (40, 5), (60, 6))
 LONGEST_PART = 60
 
 
-def _terms(words: np.ndarray) -> np.ndarray:
-    return (words >> np.uint64(50)).astype(np.int64)
-
-
 def _tiles(starts: np.ndarray, length: int) -> np.ndarray:
     """First words of consecutive runs of ``length`` words within each text."""
     number = -(-np.diff(starts) // length)
     return np.repeat(starts[:-1], number) + length * (np.arange(number.sum()) - np.repeat(np.cumsum(number) - number, number))
 
 
-def _distinct_terms(words: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Runs of words that begin at ``first`` and their distinct terms, as pairs in order of the runs.
-
-    Repetition inside a run counts once; otherwise texts that repeat one word
-    would take all leading directions.
-    """
-    begins = np.zeros(len(words), np.int64)
-    begins[first[1:]] = 1
-    return np.divmod(np.unique(np.cumsum(begins) * TERMS + _terms(words)), TERMS)
-
-
-def _sums(groups: np.ndarray, rows: np.ndarray, table: np.ndarray, number: int) -> np.ndarray:
-    """For each group, the sum of its rows of ``table``."""
-    return np.stack([np.bincount(groups, column[rows], number) for column in np.ascontiguousarray(table.T)], axis=1)
-
-
-def _hashed(batches: Iterator[pa.RecordBatch], limit: int = 2 << 20) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    for batch in (s for b in batches for s in slices(b, limit=limit)):
-        yield batch, *word_hashes(batch.column("text").to_pylist())
-
-
-def _array(data: bytes) -> np.ndarray:
-    return np.frombuffer(data, "<f4").astype(float)
-
-
-def _arrays(docs: DataFrame, compute) -> np.ndarray | None:
-    """The sum over all tasks of the arrays that ``compute`` makes of its hashed texts."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = reduce(np.add, (compute(words, starts) for _, words, starts in _hashed(batches) if len(words)), np.zeros(1))
-        part = TaskContext.get().partitionId()
-        yield pa.RecordBatch.from_arrays([pa.array([part]), pa.array([total.astype("<f4").tobytes()], pa.binary())], names=["part", "sums"])
-
-    def add(group: pd.DataFrame) -> pd.DataFrame:
-        total = reduce(np.add, map(_array, group["sums"]))
-        return pd.DataFrame({"part": [group["part"][0]], "sums": [total.astype("<f4").tobytes()]})
-
-    sums = docs.select("text").mapInArrow(run, "part long, sums binary")
-    for groups in (256, 16, 2):  # few arrays reach any one task, and two the driver
-        sums = sums.withColumn("part", F.col("part") % groups).groupBy("part").applyInPandas(add, "part long, sums binary")
-    total = reduce(np.add, (_array(r["sums"]) for r in sorted(sums.collect(), key=lambda r: r["part"])), np.zeros(1))
-    return total if len(total) > 1 else None
-
-
-@dataclass
-class LatentSpace:
-    """Inverse document frequency of every term, and every term's latent vector with that weight."""
-
-    weights: np.ndarray
-    vectors: np.ndarray
-
-    def blocks(self, words: np.ndarray, first: np.ndarray) -> np.ndarray:
-        """Sums of the latent vectors of the distinct words in each run that begins at ``first``."""
-        return _sums(*_distinct_terms(words, first), self.vectors, len(first)).astype(np.float32)
-
-
-def fit_latent_space(docs: DataFrame, seed: int = 17) -> LatentSpace | None:
-    """The latent space of all passages of ``docs``; None if there is no word."""
-
-    def frequencies(words: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        passage, terms = _distinct_terms(words, _tiles(starts, 4 * STEP))
-        return np.append(np.bincount(terms, minlength=TERMS), passage[-1] + 1).astype(float)
-
-    counts = _arrays(docs, frequencies)
-    if counts is None:
-        return None
-    weights = np.log((1 + counts[-1]) / (0.5 + counts[:-1])).clip(0).astype(np.float32)
-    draw = np.random.default_rng(seed).standard_normal((TERMS, SIZE)).astype(np.float32)
-    weighted = draw * weights[:, None]
-
-    def products(words: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        passage, terms = _distinct_terms(words, _tiles(starts, 4 * STEP))
-        passages = _sums(passage, terms, weighted, int(passage[-1]) + 1)
-        return _sums(terms, passage, passages, TERMS).ravel()
-
-    back = _arrays(docs, products).reshape(TERMS, SIZE) * weights[:, None]
-    values, turned = np.linalg.eigh((draw.T @ back + back.T @ draw) / 2)
-    able = values > values[-1] * 1e-9
-    half = back @ (turned[:, able] / np.sqrt(values[able]))
-    left, strength, _ = np.linalg.svd(half, full_matrices=False)
-    # the first few directions tell languages apart, not passages
-    first = COMMON_DIRECTIONS if len(strength) > 2 * COMMON_DIRECTIONS else 0
-    scaled = left / np.maximum(strength, strength[0] * 1e-6) * weights[:, None]
-    return LatentSpace(weights, scaled[:, first:].astype(np.float32))
-
-
 @dataclass
 class Items:
-    """Parts of benchmark items of at most 60 words, ready for comparison."""
+    """Parts of benchmark items of at most 60 words, ready for comparison.
+
+    ``word``, ``part`` and ``times`` tell how often each part has each of its
+    words, numbered as in ``vocabulary``.
+    """
 
     ids: np.ndarray
-    latent: np.ndarray
     length: np.ndarray
     keys: np.ndarray
     masks: np.ndarray
     answers: np.ndarray
+    vocabulary: np.ndarray
+    word: np.ndarray
+    part: np.ndarray
+    times: np.ndarray
 
     @classmethod
-    def of(cls, rows: list[tuple[int, str]], space: LatentSpace) -> Items:
-        ids, latent, length, answers, keys = [], [], [], [], {}
+    def of(cls, rows: list[tuple[int, str]]) -> Items:
+        ids, length, answers, found = [], [], [], []
         for item, text in rows:
             sentences = [s for s in text.replace("\n", " ").split(". ") if s.strip()]
             last = int(np.diff(word_hashes(sentences[-1:])[1])[0]) if sentences else 0
@@ -151,19 +63,21 @@ class Items:
             parts = max(1, -(-len(words) // LONGEST_PART))
             for part in np.array_split(np.arange(len(words)), parts):
                 if len(part) >= 5:
-                    for bit, w in enumerate(words[part]):
-                        key = int(cls.key(w[None] if w.ndim else np.array([w]), np.array([len(ids)]))[0])
-                        keys[key] = keys.get(key, 0) | 1 << bit
                     tail = int((part >= len(words) - last).sum())
                     answers.append(((1 << tail) - 1) << (len(part) - tail))
-                    latent.append(space.blocks(words[part], np.zeros(1, np.int64))[0])
                     ids.append(item)
                     length.append(len(part))
-        order = np.argsort(np.array(list(keys), np.uint64))
-        unit = np.array(latent, np.float32).reshape(len(ids), -1)
-        unit /= np.maximum(np.linalg.norm(unit, axis=1, keepdims=True), 1e-12)
-        sort = lambda values: np.array(list(values), np.uint64)[order]
-        return cls(np.array(ids, np.int64), unit, np.array(length), sort(keys), sort(keys.values()), np.array(answers, np.uint64))
+                    found.append(words[part])
+        length = np.array(length, np.int64)
+        vocabulary, word = np.unique(np.concatenate([*found, np.zeros(0, np.uint64)]), return_inverse=True)
+        bit = np.arange(len(word)) - np.repeat(np.cumsum(length) - length, length)
+        pairs, which, times = np.unique(np.repeat(np.arange(len(ids)), length) * len(vocabulary) + word, return_inverse=True, return_counts=True)
+        part, word = np.divmod(pairs, max(1, len(vocabulary)))
+        masks = np.zeros(len(pairs), np.uint64)
+        np.bitwise_or.at(masks, which, np.uint64(1) << bit.astype(np.uint64))
+        keys = cls.key(vocabulary[word], part)
+        order = np.argsort(keys)
+        return cls(np.array(ids, np.int64), length, keys[order], masks[order], np.array(answers, np.uint64), vocabulary, word, part, times)
 
     @staticmethod
     def key(words: np.ndarray, item: np.ndarray) -> np.ndarray:
@@ -188,29 +102,59 @@ class Items:
         share = np.bitwise_count(matched & answer) / np.maximum(np.bitwise_count(answer), 1)
         return np.bitwise_count(matched) / self.length[item], share
 
+    def candidates(self, words: np.ndarray, first: np.ndarray, text: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+        """Stretches, by their first step, and parts that may have a share of ``least`` of their words in common.
 
-def _seek(shared, cosine: float, copied: float, paraphrased: float):
+        ``first`` holds the first word of every step, ``text`` its text.  Of a
+        part's words, the rarest are looked up, so many that a third of the words needed
+        must be among them.
+        """
+        place = np.minimum(np.searchsorted(self.vocabulary, words), len(self.vocabulary) - 1)
+        known = np.flatnonzero(self.vocabulary[place] == words)
+        step = np.searchsorted(first, known, side="right") - 1
+        step, word = np.divmod(np.unique(step * len(self.vocabulary) + place[known]), len(self.vocabulary))
+        needed = np.maximum(1, np.ceil(least * self.length - 1e-9)).astype(np.int64)
+        enough = (needed + 2) // 3
+        order = np.lexsort((np.bincount(word, minlength=len(self.vocabulary))[self.word], self.part))
+        before = np.cumsum(self.times[order]) - self.times[order] - (np.cumsum(self.length) - self.length)[self.part[order]]
+        sought = order[before < (self.length - needed + enough)[self.part[order]]]
+        sought = sought[np.argsort(self.word[sought], kind="stable")]
+        begin = np.searchsorted(self.word[sought], np.arange(len(self.vocabulary) + 1))
+        number = np.diff(begin)[word]
+        entry = sought[np.arange(number.sum()) - np.repeat(np.cumsum(number) - number - begin[word], number)]
+        pairs, which = np.unique(self.part[entry] * len(first) + np.repeat(step, number), return_inverse=True)
+        shared = np.bincount(which, self.times[entry], len(pairs))
+        part, step = np.divmod(pairs, len(first))
+        spans = np.array([span for _, span in SPANS])[np.searchsorted([longest for longest, _ in SPANS], self.length)]
+        keys, counts = [], []
+        for back in range(max(span for _, span in SPANS)):
+            start = step - back
+            some = (back < spans[part]) & (start >= 0) & (text[start] == text[step])
+            keys.append(pairs[some] - back)
+            counts.append(shared[some])
+        stretches, which = np.unique(np.concatenate(keys), return_inverse=True)
+        part, start = np.divmod(stretches, len(first))
+        likely = np.bincount(which, np.concatenate(counts), len(stretches)) >= enough[part]
+        return start[likely], part[likely]
+
+
+def _seek(shared, copied: float, paraphrased: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        space, items = shared.value
-        for batch, words, starts in _hashed(batches):
+        items = shared.value
+        for batch in (s for b in batches for s in slices(b, limit=2 << 20)):
+            words, starts = word_hashes(batch.column("text").to_pylist())
             found = []
             if len(words) and len(items.ids):
                 first = _tiles(starts, STEP)
                 text = np.searchsorted(starts, first, side="right") - 1
-                sums = np.concatenate([space.blocks(words, first), np.zeros((4, space.vectors.shape[1]), np.float32)])
-                text_of = np.concatenate([text, [-1] * 4])
-                shortest = 0
-                for longest, span in SPANS:
-                    some = np.flatnonzero((items.length > shortest) & (items.length <= longest))
-                    shortest = longest
-                    window = sum(sums[k : k + len(first)] * (text_of[k : k + len(first)] == text)[:, None] for k in range(span))
-                    window /= np.maximum(np.linalg.norm(window, axis=1, keepdims=True), 1e-12)
-                    row, column = np.nonzero(window @ items.latent[some].T >= cosine)
-                    begin = np.maximum(first[row] - STEP, starts[text[row]])
-                    end = np.minimum(first[row] + (span + 1) * STEP, starts[text[row] + 1])
-                    share, answer = items.common(words, begin, end, some[column])
+                steps, parts = items.candidates(words, first, text, min(copied, paraphrased))
+                for at in range(0, len(steps), 1 << 18):
+                    row, part = steps[at : at + (1 << 18)], parts[at : at + (1 << 18)]
+                    spans = np.array([span for _, span in SPANS])[np.searchsorted([longest for longest, _ in SPANS], items.length[part])]
+                    end = np.minimum(first[row] + spans * STEP, starts[text[row] + 1])
+                    share, answer = items.common(words, first[row], end, part)
                     leaked = (share >= copied) | (share >= paraphrased) & (answer >= 0.8)
-                    found.append(pd.DataFrame({"text": text[row][leaked], "item_id": items.ids[some[column][leaked]], "overlap": share[leaked]}))
+                    found.append(pd.DataFrame({"text": text[row][leaked], "item_id": items.ids[part[leaked]], "overlap": share[leaked]}))
             best = pd.concat(found).groupby(["text", "item_id"], as_index=False)["overlap"].max() if found else pd.DataFrame({"text": [], "item_id": [], "overlap": []})
             docs = batch.column("doc_id").take(pa.array(best["text"].astype("int64")))
             columns = [docs, pa.array(best["item_id"].astype("int64")), pa.array(best["overlap"].astype(float))]
@@ -220,7 +164,7 @@ def _seek(shared, cosine: float, copied: float, paraphrased: float):
 
 
 def find_leaks(
-    docs: DataFrame, benchmark: DataFrame, cosine: float = 0.35, copied: float = 0.65, paraphrased: float = 0.5, block: int = 4096
+    docs: DataFrame, benchmark: DataFrame, copied: float = 0.65, paraphrased: float = 0.5, block: int = 4096
 ) -> DataFrame:
     """Documents that hold benchmark items: ``doc_id``, ``item_id`` and ``overlap``, the share of the item's words found in order.
 
@@ -232,14 +176,14 @@ def find_leaks(
     """
     schema = "doc_id long, item_id long, overlap double"
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    spark, space, found, rows = docs.sparkSession, fit_latent_space(docs), [], []
+    spark, found, rows = docs.sparkSession, [], []
 
     def search() -> None:
-        shared = spark.sparkContext.broadcast((space, Items.of(rows, space)))
-        found.append(docs.mapInArrow(_seek(shared, cosine, copied, paraphrased), schema))
+        shared = spark.sparkContext.broadcast(Items.of(rows))
+        found.append(docs.mapInArrow(_seek(shared, copied, paraphrased), schema))
 
     items = benchmark.where("item_id is not null and text is not null").select(F.col("item_id").cast("long"), "text")
-    for row in items.toLocalIterator() if space else []:
+    for row in items.toLocalIterator():
         rows.append((row["item_id"], row["text"]))
         if len(rows) == block:
             search()

@@ -99,6 +99,18 @@ def test_leaks_are_found_and_clean_documents_left(spark, odd, none):
     assert find_leaks(odd, benchmark.limit(0)).count() == 0
 
 
+def test_copies_of_short_items_are_found_beside_common_passages(spark):
+    rng = random.Random(12)
+    words = sentence(rng, 3000).split()
+    some = lambda n: " ".join(rng.choice(words) for _ in range(n))
+    common = [some(64) for _ in range(50)]
+    items = [(i, some(5 + i % 8)) for i in range(60)]
+    texts = [(1000 + d, common[d % 50]) for d in range(1000)] + [(3000 + d, some(200)) for d in range(300)]
+    texts += [(i, " ".join([some(rng.randint(20, 60)), text, some(40)])) for i, text in items]
+    found = find_leaks(spark.createDataFrame(texts, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r["doc_id"], r["item_id"]) for r in found.where("overlap = 1").collect()} == {(i, i) for i, _ in items}
+
+
 def test_top_k_equals_brute_force(spark):
     rng = np.random.default_rng(9)
     vectors = [(i, rng.normal(0, 0.2, 16).tolist()) for i in range(700)] + [(700, [0.1] * 16), (800, [0.1] * 16)]
