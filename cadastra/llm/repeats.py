@@ -9,6 +9,10 @@ group of equal strings of ``least`` bytes or more with all occurrences.  A
 group whose members all have the same byte before them is skipped, because a
 longer repeat holds it.
 
+A phrase that stands in very many documents, each time in other text, has too
+many surroundings for one suffix array.  Their passages are grouped by content
+instead, which needs more rows but no task that holds them all.
+
 Surroundings that are equal in many documents count once, with the smallest
 document id, so very common lines cost no more than rare ones.
 """
@@ -143,6 +147,19 @@ def _covers(least: int):
     return run
 
 
+def _passage_covers(around: DataFrame, least: int) -> DataFrame:
+    """What ``_covers`` finds, from the passages of ``least`` bytes one by one."""
+    offset = F.explode(F.sequence(F.lit(0), F.octet_length("bytes") - least)).alias("offset")
+    passages = around.select("anchor", "context", "first_id", "bytes", offset)
+    passages = passages.withColumn("passage", F.expr(f"substring(bytes, offset + 1, {least})")).drop("bytes")
+    earliest = passages.groupBy("passage").agg(F.min("first_id").alias("earliest"), F.max("first_id").alias("last")).where("earliest < last")
+    begin = F.col("offset").cast("long")
+    repeated = passages.join(earliest, "passage").where("earliest < first_id")
+    repeated = repeated.select("anchor", "context", begin.alias("begin"), (begin + least).alias("end"), "earliest")
+    whole = F.octet_length("bytes").cast("long").alias("end")
+    return repeated.union(around.select("anchor", "context", F.lit(0).cast("long").alias("begin"), whole, "first_id"))
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     span = pa.list_(pa.struct([("begin", pa.int64()), ("end", pa.int64())]))
     for batch in (s for b in batches for s in slices(b)):
@@ -182,9 +199,11 @@ def remove_repeats(docs: DataFrame, least: int = 50) -> DataFrame:
     around = docs.join(wanted, "doc_id").mapInArrow(_surroundings, "anchor long, context long, first_id long, bytes binary")
     around = save_shared(around, "surroundings")
     groups = 1 + around.count() // GROUP_ROWS
-    covers = around.groupBy(F.pmod("anchor", F.lit(groups)).alias("part")).applyInArrow(
+    crowded = save_shared(around.groupBy("anchor").count().where(F.col("count") > GROUP_ROWS // 4).select("anchor"), "crowded-anchors")
+    covers = around.join(crowded, "anchor", "left_anti").groupBy(F.pmod("anchor", F.lit(groups)).alias("part")).applyInArrow(
         _covers(least), "anchor long, context long, begin long, end long, earliest long"
     )
+    covers = covers.union(_passage_covers(around.join(crowded, "anchor", "left_semi"), least))
     parts = found.join(covers, ["anchor", "context"]).where("earliest < doc_id")
     part = F.struct((F.col("start") + F.col("begin")).alias("begin"), (F.col("start") + F.col("end")).alias("end"))
     parts = parts.groupBy("doc_id").agg(F.collect_set(part).alias("parts"))

@@ -5,6 +5,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
+from cadastra.llm import repeats
 from cadastra.llm.components import components
 from cadastra.llm.fixity import archive_pages, damaged_records
 from cadastra.llm.leaks import find_leaks
@@ -85,6 +86,33 @@ def test_removed_repeats_equal_brute_force(spark, odd, none):
     assert remove_repeats(odd).count() == len(ODD) and remove_repeats(none).count() == 0
 
 
+def test_repeats_around_a_common_phrase_do_not_meet_in_one_task(spark, monkeypatch):
+    rng, covers = random.Random(4), repeats._covers
+    letters = lambda n: "".join(rng.choice("abcdefgh") for _ in range(n))
+    phrase = letters(45)
+    texts = {d: letters(60) + phrase + letters(rng.choice((2, 60))) for d in range(1000)}
+
+    def small_groups_only(least):
+        def run(group):
+            assert group.num_rows < 900
+            return covers(least)(group)
+
+        return run
+
+    monkeypatch.setattr(repeats, "GROUP_ROWS", 400)
+    monkeypatch.setattr(repeats, "_covers", small_groups_only)
+    first, removed = {}, 0
+    for d, t in texts.items():
+        for i in range(len(t) - 49):
+            first.setdefault(t[i : i + 50], d)
+    for r in remove_repeats(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect():
+        text = texts[r["doc_id"]]
+        gone = {k for i in range(len(text) - 49) if first[text[i : i + 50]] < r["doc_id"] for k in range(i, i + 50)}
+        assert {k for s in r["removed"] for k in range(s["begin"], s["end"])} == gone
+        removed += len(gone)
+    assert removed
+
+
 def test_leaks_are_found_and_clean_documents_left(spark, odd, none):
     rng = random.Random(6)
     items = [(i, sentence(rng, n)) for i, n in enumerate((12, 20, 33, 48, 60, 90))] + [(6, None), (7, "")]
