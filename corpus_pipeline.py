@@ -28,8 +28,15 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each group of near duplicates, the one with the smallest id."""
-    return docs.join(near_duplicates(docs).where(~F.col("kept")).select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """One document of each group of near duplicates, the one with the smallest id.
+
+    Rows are told apart by numbers of their own, so ids may be repeated or missing.
+    """
+    rows = save_shared(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    groups = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "_row")).alias("first")
+    kept = rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(first).select("first._row")
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -5,6 +5,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from cadastra.llm import repeats
 from cadastra.llm.components import components
 from cadastra.llm.fixity import archive_pages, damaged_records
@@ -69,6 +70,15 @@ def test_near_duplicates_equal_brute_force(spark, odd, none):
     assert near_duplicates(none).count() == 0
 
 
+def test_one_near_duplicate_stays_whatever_the_ids(spark):
+    rng = random.Random(9)
+    a, b, c, d = (sentence(rng, 30) for _ in range(4))
+    rows = [(1, a), (1, a), (None, b), (None, b), (6, c), (5, c), (6, d), (7, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()]
+    assert sorted(kept, key=str) == sorted([(1, a), (None, b), (5, c), (6, d), (7, None)], key=str)
+
+
 def test_removed_repeats_equal_brute_force(spark, odd, none):
     rng = random.Random(3)
     parts = ["".join(rng.choice("ab") for _ in range(120)) for _ in range(5)] + ["ab" * 80, "a" * 130, "é" * 60]
