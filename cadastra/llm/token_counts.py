@@ -1,7 +1,8 @@
 """Count tokens of whole texts through a cache keyed by content.
 
-The key is a digest of the text, with white-space runs made one space, and of
-the tokenizer file, so a new tokenizer version never meets old counts.  Only
+The key is a digest of the text and of the tokenizer file, so a new tokenizer
+version never meets old counts.  If the tokenizer itself makes white-space runs
+one space, so does the key, and texts that differ only there share a count.  Only
 distinct texts that the cache lacks are encoded; their counts are appended to
 it as Parquet, where later calls find them.
 """
@@ -9,6 +10,7 @@ it as Parquet, where later calls find them.
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -20,6 +22,16 @@ from cadastra.llm import words
 from cadastra.session import save_shared, shared_path
 
 _CACHE = "tokenizer string, digest binary, n_tokens long"
+_SPACES = "[\\t-\\r ]+"
+
+
+def _joins_spaces(path: str) -> bool:
+    """Whether the tokenizer's normaliser makes every run of ASCII white space one space."""
+    from tokenizers import Tokenizer
+
+    normalizer = Tokenizer.from_file(path).normalizer
+    samples = [f"{a}x{a}{b}y{b}" for a in "\t\n\v\f\r " for b in "\t\n\v\f\r "]
+    return normalizer is not None and all(normalizer.normalize_str(s) == normalizer.normalize_str(re.sub(_SPACES, " ", s)) for s in samples)
 
 
 def _encode(path: str, version: str):
@@ -57,7 +69,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, cache: str | None = None) -> D
     with open(tokenizer, "rb") as file:
         version = hashlib.sha256(file.read()).hexdigest()
     text = F.coalesce("text", F.lit(""))
-    digest = F.unhex(F.sha2(F.regexp_replace(text, "[\\t-\\r ]+", " "), 256))
+    digest = F.unhex(F.sha2(F.regexp_replace(text, _SPACES, " ") if _joins_spaces(tokenizer) else text, 256))
     docs = docs.select("doc_id", text.alias("text"), digest.alias("digest"))
     keys = save_shared(docs.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), "digest"), "text-digests")
     # one row per missing text is found by its small key; only that row's text moves
