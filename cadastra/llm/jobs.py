@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadastra.llm import leaks, near_duplicates, packing, quality, repeats, scoring, secrets, token_counts, top_k
+from cadastra.llm import alignment, languages, leaks, manifest, near_duplicates, packing, quality, repeats, scoring, secrets, token_counts, top_k
 from cadastra.sources.tables import read_table
 
 
@@ -61,6 +61,41 @@ def document_scores(spark: SparkSession, root: str, tokenizers: str | None = Non
     return scoring.score_documents(read_table(spark, root, "documents"), _tokenizer(tokenizers, "byte_bpe_50k.json"))
 
 
+def aligned_tokens(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """How two tokenizers' tokens line up in every document, and how common their linked ids are in the corpus."""
+    a, b = _tokenizer(tokenizers, "byte_bpe_50k.json"), _tokenizer(tokenizers, "piece_bpe_32k.model")
+    aligned = alignment.align_tokens(read_table(spark, root, "documents"), a, b)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    linked = alignment.count_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return linked.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document, from a network fitted outside the held-out fifth."""
+    docs = read_table(spark, root, "documents")
+    found = languages.find_languages(docs, languages.fit_languages(docs.where(~quality.held_out())))
+    return found.select("doc_id", quality.held_out().alias("held_out"), "lang_pred", "score")
+
+
+def document_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Merkle proofs of all documents, and which of them still hold after some character counts were changed.
+
+    Every seventh document by checksum is checked with its count one too high,
+    which shows that the proofs catch a change in any column.
+    """
+    docs = read_table(spark, root, "documents")
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    touched = F.crc32(F.col("doc_id").cast("string")) % 7 == 0
+    found = manifest.leaf_digest(*(F.col(c) for c in columns)).alias("leaf")
+    changed = [F.col(c) + 1 if c == "n_chars" else F.col(c) for c in columns]
+    seen = F.when(touched, manifest.leaf_digest(*changed)).alias("seen")
+    proofs = manifest.prove(docs.select("doc_id", "lang", found, seen), "lang", "doc_id")
+    siblings = F.array_join(F.transform("path", lambda s: F.concat(s["before"], s["after"])), "")
+    folded = manifest.fold(F.coalesce("seen", "leaf"), F.col("path"))
+    result = proofs.select("doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), folded.alias("folded_root"))
+    return result.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
 def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """The ten best inner products with other vectors, for every vector whose id is divisible by 100."""
     return top_k.nearest_vectors(read_table(spark, root, "embeddings"), F.col("vec_id") % 100 == 0)
