@@ -8,9 +8,6 @@ joins of ``cadastra.operators.spatial``; dimension tables join by key.
 
 from __future__ import annotations
 
-from contextlib import contextmanager
-
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,28 +52,12 @@ DONOR_NULL_THRESHOLD = 20
 # ---------------------------------------------------------------------------
 
 
-_SHARED: dict[str, DataFrame] = {}
-
-
 def georeferenced_parcels(spark: SparkSession, root: str) -> DataFrame:
     """Distinct parcels of both files with lat, lon and landmark distances."""
-    if root in _SHARED:
-        return _SHARED[root]
     fit = fit_georeference(read_table(spark, root, "control_points"))
     return georeference(all_parcels(spark, root), fit)
 
 
-@contextmanager
-def shared_parcels(spark: SparkSession, root: str):
-    """Within the block every job reuses one persisted georeferenced parcel table."""
-    g = georeferenced_parcels(spark, root).persist(StorageLevel.MEMORY_AND_DISK)
-    _SHARED[root] = g
-    try:
-        yield g
-    finally:
-        _SHARED.pop(root, None)
-
-
 def georeference_parcels(spark: SparkSession, root: str) -> DataFrame:
     """Degrees for every parcel from the least-squares fit on control points."""
     g = georeferenced_parcels(spark, root)
@@ -105,8 +86,9 @@ def write_georeferenced(spark: SparkSession, root: str, out: str) -> None:
         part.write.mode("overwrite").parquet(f"{out.rstrip('/')}/{source}")
 
 
-def _positions(spark: SparkSession, root: str) -> DataFrame:
-    return georeferenced_parcels(spark, root).select("source", "ID", "lon", "lat")
+def _positions(spark: SparkSession, root: str, parcels: DataFrame | None = None) -> DataFrame:
+    """Positions of the given georeferenced parcels, by default of both files."""
+    return (georeferenced_parcels(spark, root) if parcels is None else parcels).select("source", "ID", "lon", "lat")
 
 
 # ---------------------------------------------------------------------------
@@ -122,9 +104,9 @@ def _layer_names(df: DataFrame, column: str = "layer", limit: int = 100_000) ->
     return sorted(n for n in names if n is not None)
 
 
-def poi_counts_2km(spark: SparkSession, root: str, radius_km: float = 2.0) -> DataFrame:
+def poi_counts_2km(spark: SparkSession, root: str, radius_km: float = 2.0, parcels: DataFrame | None = None) -> DataFrame:
     """Per parcel and layer, the points of interest in the closed box of ``radius_km``."""
-    parcels = _positions(spark, root)
+    parcels = _positions(spark, root, parcels)
     pts = L.feature_points(spark, root)
     counts = S.box_count(
         parcels, pts, KEY, radius_km * LON_PER_KM, radius_km * LAT_PER_KM, group=["layer"], around="left"
@@ -136,9 +118,9 @@ def poi_counts_2km(spark: SparkSession, root: str, radius_km: float = 2.0) -> Da
     return out.select(*KEY, "layer", F.coalesce(F.col("_m")[F.col("layer")], F.lit(0)).cast("long").alias("n"))
 
 
-def bus_stops_2km(spark: SparkSession, root: str, radius_km: float = 2.0) -> DataFrame:
+def bus_stops_2km(spark: SparkSession, root: str, radius_km: float = 2.0, parcels: DataFrame | None = None) -> DataFrame:
     """Per parcel, the bus-stop positions of both networks in the closed box."""
-    parcels = _positions(spark, root)
+    parcels = _positions(spark, root, parcels)
     stops = extract_bus_stops(spark, root)
     counts = S.box_count(parcels, stops, KEY, radius_km * LON_PER_KM, radius_km * LAT_PER_KM, around="left")
     return parcels.select(*KEY).join(counts, KEY, "left").select(
@@ -170,9 +152,9 @@ def _bus_stop_points(spark: SparkSession, root: str) -> DataFrame:
     return stops.withColumn("stop_id", F.xxhash64("network", "subject", "predicate", "object"))
 
 
-def nearest_transit(spark: SparkSession, root: str) -> DataFrame:
+def nearest_transit(spark: SparkSession, root: str, parcels: DataFrame | None = None) -> DataFrame:
     """Nearest metro/rail access (id and squared distance) and squared distance to the nearest bus stop."""
-    parcels = _positions(spark, root)
+    parcels = _positions(spark, root, parcels)
     transit = L.feature_points(spark, root).where(F.col("layer").isin(*TRANSIT_LAYERS))
     t = S.nearest(parcels, S.point_segments(transit), KEY, "feature_id", distance_name="distance_to_transporte")
     b = S.nearest(parcels, S.point_segments(_bus_stop_points(spark, root)), KEY, "stop_id", distance_name="distance_to_bus")
@@ -181,33 +163,33 @@ def nearest_transit(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def nearest_brand_store(spark: SparkSession, root: str, brand: str = "LUMA", home_line: str = "LUMA HOME") -> DataFrame:
+def nearest_brand_store(spark: SparkSession, root: str, brand: str = "LUMA", home_line: str = "LUMA HOME", parcels: DataFrame | None = None) -> DataFrame:
     """Squared distance to the nearest store of a brand and of its home line."""
-    parcels = _positions(spark, root)
+    parcels = _positions(spark, root, parcels)
     a = S.nearest(parcels, S.point_segments(L.brand_points(spark, root, brand)), KEY, "feature_id", distance_name="dist_closest_brand")
     b = S.nearest(parcels, S.point_segments(L.brand_points(spark, root, home_line)), KEY, "feature_id", distance_name="dist_closest_brand_home")
     return a.select(*KEY, "dist_closest_brand").join(b.select(*KEY, "dist_closest_brand_home"), KEY)
 
 
-def noise_label(spark: SparkSession, root: str) -> DataFrame:
+def noise_label(spark: SparkSession, root: str, parcels: DataFrame | None = None) -> DataFrame:
     """Noise level of the nearest noise zone when within the cutoff, else the default label."""
-    parcels = _positions(spark, root)
+    parcels = _positions(spark, root, parcels)
     near = S.nearest(parcels, S.point_segments(L.noise_points(spark, root)), KEY, "feature_id", payload=["code"], distance_name="distancias_al_ruido")
     ruido = F.when(F.col("distancias_al_ruido") <= F.lit(NOISE_CUTOFF_D2), F.col("code")).otherwise(F.lit(NOISE_DEFAULT))
     return near.select(*KEY, ruido.alias("ruido"), "distancias_al_ruido")
 
 
-def nearest_traffic(spark: SparkSession, root: str) -> DataFrame:
+def nearest_traffic(spark: SparkSession, root: str, parcels: DataFrame | None = None) -> DataFrame:
     """Peak hour and volume of the nearest traffic counter and the true distance to it."""
-    parcels = _positions(spark, root)
+    parcels = _positions(spark, root, parcels)
     segs = L.segments_of(L.traffic_counters(spark, root), ["feature_id", "hora_punta", "trafico_hora_punta"])
     near = S.nearest(parcels, segs, KEY, "feature_id", payload=["hora_punta", "trafico_hora_punta"], metric="d", distance_name="distance_trafico")
     return near.select(*KEY, "hora_punta", "trafico_hora_punta", "distance_trafico")
 
 
-def altitude_from_contours(spark: SparkSession, root: str) -> DataFrame:
+def altitude_from_contours(spark: SparkSession, root: str, parcels: DataFrame | None = None) -> DataFrame:
     """Elevation of the nearest contour line."""
-    parcels = _positions(spark, root)
+    parcels = _positions(spark, root, parcels)
     segs = L.segments_of(L.lines_in_degrees(spark, root, "contour"), ["feature_id", "NM_COTA"])
     near = S.nearest(parcels, segs, KEY, "feature_id", payload=["NM_COTA"], metric="d", distance_name="_d")
     return near.select(*KEY, F.col("NM_COTA").alias("ALTITUD"))
@@ -216,9 +198,9 @@ def altitude_from_contours(spark: SparkSession, root: str) -> DataFrame:
 ROADS = (("Ring Inner", "distance_ring_inner"), ("Ring Outer", "distance_ring_outer"), ("Boulevard", "distance_boulevard"))
 
 
-def distance_to_roads(spark: SparkSession, root: str) -> DataFrame:
+def distance_to_roads(spark: SparkSession, root: str, parcels: DataFrame | None = None) -> DataFrame:
     """Planar distance in degrees to each named road (its first row by feature_id)."""
-    parcels = _positions(spark, root)
+    parcels = _positions(spark, root, parcels)
     roads = L.lines_in_degrees(spark, root, "road")
     out = parcels.select(*KEY)
     for name, column in ROADS:
@@ -235,14 +217,17 @@ def distance_to_roads(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def zone_labels(spark: SparkSession, root: str) -> DataFrame:
+def zone_labels(spark: SparkSession, root: str, parcels: DataFrame | None = None) -> DataFrame:
     """Metropolitan and air-quality zone of each parcel, defaults outside all zones."""
-    parcels = _positions(spark, root)
-    metro = S.containing(parcels, L.zones_in_degrees(spark, root, "metro"), KEY, "code")
-    air = S.containing(parcels, L.zones_in_degrees(spark, root, "air"), KEY, "code")
-    return metro.select(*KEY, F.coalesce("code", F.lit(METRO_DEFAULT)).alias("ZONA_METROPOLITANA")).join(
-        air.select(*KEY, F.coalesce("code", F.lit(AIR_DEFAULT)).alias("CALIDAD_AIRE")), KEY
-    )
+    parcels = _positions(spark, root, parcels)
+
+    def label(zone_set: str, name: str, outside: str) -> DataFrame:
+        # the code is wrapped, so that a zone without one differs from no zone
+        zones = L.zones_in_degrees(spark, root, zone_set).withColumn("code", F.struct("code"))
+        found = S.containing(parcels, zones, KEY, "code")
+        return found.select(*KEY, F.when(F.col("code").isNull(), outside).otherwise(F.col("code.code")).alias(name))
+
+    return label("metro", "ZONA_METROPOLITANA", METRO_DEFAULT).join(label("air", "CALIDAD_AIRE", AIR_DEFAULT), KEY)
 
 
 def _postal_codes(spark: SparkSession, root: str, points: DataFrame, key: list[str]) -> DataFrame:
@@ -250,9 +235,9 @@ def _postal_codes(spark: SparkSession, root: str, points: DataFrame, key: list[s
     return S.containing(points, zones, key, "code").withColumnRenamed("code", "CODIGO_POSTAL")
 
 
-def postal_code_lookup(spark: SparkSession, root: str) -> DataFrame:
+def postal_code_lookup(spark: SparkSession, root: str, parcels: DataFrame | None = None) -> DataFrame:
     """Postal code of the zone containing each parcel (NULL in gaps)."""
-    return _postal_codes(spark, root, _positions(spark, root), KEY)
+    return _postal_codes(spark, root, _positions(spark, root, parcels), KEY)
 
 
 def remap_codes(df: DataFrame, mapping: dict[str, str], column: str = "CODIGO_POSTAL") -> DataFrame:

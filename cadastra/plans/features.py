@@ -9,6 +9,8 @@ replayed unchanged on scoring parcels.  Wide outputs are built in a single
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,17 +49,16 @@ def band_summary(spark: SparkSession, root: str) -> DataFrame:
     return p.select(*KEY, *[m[c].alias(c) for c in order])
 
 
+def shape_products() -> dict[str, Column]:
+    """Products of the shape descriptors with each other, with the area and with themselves."""
+    g = {c: F.col(c) for c in SHAPE_COLUMNS}
+    pairs = {f"{a}_x_{b}": g[a] * g[b] for a, b in combinations(SHAPE_COLUMNS, 2)}
+    return pairs | {f"{c}_x_area": g[c] * F.col("AREA") for c in g} | {f"{c}_2": g[c] * g[c] for c in g}
+
+
 def shape_interactions(spark: SparkSession, root: str) -> DataFrame:
     """Pairwise products of shape descriptors, products with area, and squares."""
-    p = train_parcels(spark, root)
-    g = [F.col(c) for c in SHAPE_COLUMNS]
-    cols = []
-    for i in range(4):
-        for j in range(i + 1, 4):
-            cols.append((g[i] * g[j]).alias(f"{SHAPE_COLUMNS[i]}_x_{SHAPE_COLUMNS[j]}"))
-    cols += [(g[i] * F.col("AREA")).alias(f"{SHAPE_COLUMNS[i]}_x_area") for i in range(4)]
-    cols += [(g[i] * g[i]).alias(f"{SHAPE_COLUMNS[i]}_2") for i in range(4)]
-    return p.select("ID", *cols)
+    return train_parcels(spark, root).select("ID", *(c.alias(n) for n, c in shape_products().items()))
 
 
 def _scaled_band_means(spark: SparkSession, root: str) -> tuple[DataFrame, dict[str, Column]]:

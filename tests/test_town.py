@@ -129,8 +129,7 @@ def test_clusters_of_separate_groups(spark):
     rng = np.random.default_rng(5)
     rows = [(i, i % 3, 40 + (i % 3) + rng.normal(0, 0.01), -3 + 2 * (i % 3 == 1) + rng.normal(0, 0.01)) for i in range(90)]
     df = spark.createDataFrame([tuple(map(float, r)) for r in rows], "id double, town double, lat double, lon double")
-    scaler, model = neighbours.fit_location_clusters(df, k=3)
-    got = neighbours.assign_clusters(df, scaler, model, ["town"]).collect()
+    got = neighbours.fit_location_clusters(df, k=3).transform(df).collect()
     assert len({(r["town"], r["cluster"]) for r in got}) == len({r["cluster"] for r in got}) == 3
     assert max(r["distance_to_centroid"] for r in got) < 0.1
 
