@@ -11,7 +11,9 @@ JOB_MODULES = (
     "cadastra.plans.features",
     "cadastra.plans.labels",
     "cadastra.plans.neighbours",
+    "cadastra.plans.enriched",
     "cadastra.plans.modeling",
+    "cadastra.plans.scoring",
     "cadastra.sources.triples",
     "cadastra.streaming.jobs",
 )

@@ -19,7 +19,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark import StorageLevel, cloudpickle
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,6 +29,7 @@ from pyspark.sql import types as T
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 from cadastra.functions.geometry import geometry_bbox, geometry_contains, segment_distance
+from cadastra.session import save_shared
 
 # Safety margin, in coordinate units, that keeps float rounding away from the
 # "cell lies wholly inside the box" shortcut.
@@ -176,8 +177,8 @@ def nearest(
 
     segs = right.select(F.col(right_id), *[F.col(p) for p in payload], "_ax", "_ay", "_bx", "_by")
     queries = left.select(*[F.col(k) for k in key], F.col(left_xy[0]).alias("_px"), F.col(left_xy[1]).alias("_py"))
-    # every level re-reads the probe side; keep it once instead of recomputing its lineage
-    queries = queries.persist(StorageLevel.MEMORY_AND_DISK)
+    # every level reads both sides again, so they are written once
+    queries, segs = save_shared(queries, "search-positions"), save_shared(segs, "search-segments")
 
     stats = segs.agg(
         F.count(F.lit(1)).alias("n"),
@@ -228,14 +229,13 @@ def nearest(
             pending.withColumn("_ci", F.explode(F.sequence(F.floor(px / size) - 1, F.floor(px / size) + 1)))
             .withColumn("_cj", F.explode(F.sequence(F.floor(py / size) - 1, F.floor(py / size) + 1)))
         )
-        # each level derives from the previous one once, so the plan grows linearly
         found = (
             probe.join(indexed, ["_ci", "_cj"], "left")
             .withColumn("_dist", dist)
             .groupBy(*key)
             .agg(F.first("_px").alias("_px"), F.first("_py").alias("_py"), best)
-            .persist(StorageLevel.MEMORY_AND_DISK)
         )
+        found = save_shared(found, "search-level")
         if final:
             settled.append(found.where(F.col("_best").isNotNull()).select(*key, "_best.*"))
             break
