@@ -132,8 +132,9 @@ def fit_languages(docs: DataFrame, per_language: int = 1000) -> LanguageNet:
     hash of the texts and bounds what the driver holds.
     """
     known = docs.select("lang", "text", F.xxhash64("text").alias("hash")).where(F.col("lang").isNotNull() & (F.octet_length("text") > 0))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
-    chosen = known.select("lang", "hash").distinct().withColumn("place", place).where(F.col("place") <= per_language)
+    # the lowest hashes of each language, first within parts of it, so that no task ranks all of a common language
+    lowest = lambda rows, *by: rows.withColumn("place", F.row_number().over(Window.partitionBy("lang", *by).orderBy("hash"))).where(F.col("place") <= per_language)
+    chosen = lowest(lowest(known.select("lang", "hash").distinct(), F.pmod("hash", F.lit(256))))
     rows = known.join(F.broadcast(chosen), ["lang", "hash"]).dropDuplicates(["lang", "hash"]).select("lang", "place", "text").collect()
     rows.sort(key=lambda r: (r["lang"], r["place"]))
     names = sorted({r["lang"] for r in rows})
