@@ -1,13 +1,17 @@
 """Exact top-k inner-product search by aggregating sorted lists without random access.
 
-Within a block of vectors every component has a sorted list.  A query reads
-all lists from their better end in equal steps.  What it has read of a vector,
-with the best and the worst that the unread parts of the lists can add, bounds
-the vector's score from both sides.  Reading stops when few vectors can still
-reach the k-th best lower bound, and their final scores are resolved exactly.
+Within a block of vectors every component has a sorted list.  A batch of
+queries reads all lists from their better end to growing depths.  What has been
+read of a vector is known; an unread component lies between the last value read
+and the worst of its list, which bounds the vector's score from both sides.  A
+query stops once few vectors can still reach its k-th best lower bound, and
+their final scores are resolved.  Queries that no depth settles read the lists
+to their ends, where the known part is the score itself.
 
-Blocks of queries meet blocks of vectors, so no task holds more than one block
-of each, however many vectors there are.
+The bounds of all queries in a batch are matrix products, so a depth costs a
+few passes over the block and not a step per query.  Blocks of queries meet
+blocks of vectors, so no task holds more than one block of each, however many
+vectors there are.
 """
 
 from __future__ import annotations
@@ -23,52 +27,60 @@ from cadastra.session import save_shared
 
 BLOCK = 16384
 QUERIES = 2048
-STEPS = 24
+BATCH = 128
+DEPTHS = (8, 2)  # lists are read to these fractions of their length before they are read whole
 
 
-def aggregate_lists(vectors: np.ndarray, order: np.ndarray, query: np.ndarray, k: int, barred: np.ndarray) -> np.ndarray:
-    """Positions of vectors among which the ``k`` best inner products with ``query`` are, none of them ``barred``.
+def aggregate_lists(vectors: np.ndarray, lists: np.ndarray, queries: np.ndarray, k: int, barred: np.ndarray) -> list[np.ndarray]:
+    """For each query, the positions of vectors among which its ``k`` best inner products are.
 
-    ``order`` sorts each component of ``vectors`` upwards.
+    ``lists`` holds each component of ``vectors`` in rising order.  ``barred``
+    marks, per vector and query, those that must not be found.
     """
-    n, size = vectors.shape
-    lists = np.where(query >= 0, order[::-1], order)
-    gains = np.take_along_axis(vectors, lists, 0) * query
-    worst = gains[-1].astype(float)
-    read, known = np.zeros((n, size), np.float32), np.zeros(n)
-    step = max(1, -(-n // STEPS))
-    for at in range(0, n, step):
-        some = lists[at : at + step]
-        known += np.bincount(some.ravel(), gains[at : at + step].ravel(), n)
-        read[some, np.arange(size)] = 1
-        if at + step >= n:
-            break
-        frontier = gains[at + step].astype(float)
-        low = known + worst.sum() - read @ worst
-        high = known + frontier.sum() - read @ frontier
-        low[barred], high[barred] = -np.inf, -np.inf
-        needed = np.partition(low, n - k)[n - k] if n > k else -np.inf
-        able = np.flatnonzero(high >= needed - 1)
-        if len(able) <= 16 * k:
-            return able[~barred[able]]
-    return np.flatnonzero(~barred)
+    n = len(vectors)
+    found: list[np.ndarray] = [np.zeros(0, np.int64)] * len(queries)
+    unsettled = np.arange(len(queries))
+    slack = 1 + 1e-9 * np.abs(queries).sum(1) * np.abs(lists[[0, -1]]).max()
+    for fraction in DEPTHS:
+        depth = n // fraction
+        if depth <= k or not len(unsettled):
+            continue
+        top, bottom = lists[n - depth], lists[depth - 1]
+        some = queries[unsettled]
+        weights = np.concatenate([np.maximum(some, 0), np.minimum(some, 0)], 1).T
+        best = np.concatenate([np.maximum(vectors, top), np.minimum(vectors, bottom)], 1)
+        worst = np.concatenate([np.where(vectors >= top, vectors, lists[0]), np.where(vectors <= bottom, vectors, lists[-1])], 1)
+        out = barred[:, unsettled]
+        low = np.where(out, -np.inf, worst @ weights)
+        needed = np.partition(low, n - k, axis=0)[n - k]
+        able = (best @ weights >= needed - slack[unsettled]) & ~out
+        settled = able.sum(0) * 8 <= n
+        for at in np.flatnonzero(settled):
+            found[unsettled[at]] = np.flatnonzero(able[:, at])
+        unsettled = unsettled[~settled]
+    if len(unsettled):
+        scores = np.where(barred[:, unsettled], -np.inf, vectors @ queries[unsettled].T)
+        needed = np.partition(scores, max(0, n - k), axis=0)[max(0, n - k)] - slack[unsettled]
+        for at, query in enumerate(unsettled):
+            found[query] = np.flatnonzero((scores[:, at] >= needed[at]) & ~barred[:, query])
+    return found
 
 
 def _search(vectors: pd.DataFrame, queries: pd.DataFrame, k: int) -> pd.DataFrame:
-    found: dict[str, list] = {"query_id": [], "vec_id": [], "score": []}
-    if len(vectors) and len(queries):
-        vectors = vectors.sort_values("vec_id", kind="stable")
-        ids, values = vectors["vec_id"].to_numpy(), np.stack(vectors["vector"].to_list()).astype(np.int64)
-        order = np.argsort(values, axis=0, kind="stable")
-        for own, query in zip(queries["vec_id"], queries["vector"]):
-            query = np.asarray(query, np.int64)
-            able = aggregate_lists(values, order, query, k, ids == own)
-            scores = values[able] @ query
-            best = np.lexsort((ids[able], -scores))[:k]
-            found["query_id"] += [own] * len(best)
-            found["vec_id"] += ids[able][best].tolist()
-            found["score"] += scores[best].tolist()
-    return pd.DataFrame(found).astype("int64")
+    ids, own = vectors["vec_id"].to_numpy(np.int64), queries["vec_id"].to_numpy(np.int64)
+    parts = [np.zeros((3, 0), np.int64)]
+    if len(ids) and len(own):
+        values, asked = (np.stack(t["vector"].to_list()).astype(np.int64) for t in (vectors, queries))
+        known = values.astype(float)
+        lists = np.sort(known, axis=0)
+        for at in range(0, len(own), BATCH):
+            some = slice(at, at + BATCH)
+            barred = ids[:, None] == own[some]
+            for query, weights, able in zip(own[some], asked[some], aggregate_lists(known, lists, asked[some].astype(float), k, barred)):
+                scores = values[able] @ weights
+                best = np.lexsort((ids[able], -scores))[:k]
+                parts.append(np.stack([np.full(len(best), query), ids[able][best], scores[best]]))
+    return pd.DataFrame(np.concatenate(parts, 1).T, columns=["query_id", "vec_id", "score"])
 
 
 def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 10, scale: int = 1024) -> DataFrame:
