@@ -3,7 +3,10 @@
 Every passage of ``least`` bytes picks the hash-smallest of its 20-byte strings
 as its anchor, so equal passages pick the same anchor wherever they stand, and
 neighbouring passages share one.  Only anchors that occur in more than one
-document are followed up.  The distinct surroundings of an anchor go to one
+document are followed up: a first pass over the texts finds them, and a second
+one writes only what passes a filter of their hashes, because a text has far
+more anchors than repeat.  The filter has a fixed size; what it lets through
+wrongly is dropped by a join later.  The distinct surroundings of an anchor go to one
 suffix array; scanning its common-prefix intervals with a stack gives every
 group of equal strings of ``least`` bytes or more with all occurrences.  A
 group whose members all have the same byte before them is skipped, because a
@@ -23,6 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +35,7 @@ from cadastra.session import save_shared
 
 GRAM = 20
 GROUP_ROWS = 20_000
+FILTER_BITS = 1 << 27
 
 
 def anchors(data: np.ndarray, starts: np.ndarray, least: int) -> tuple[np.ndarray, ...]:
@@ -105,12 +110,50 @@ def repeat_groups(texts: list[bytes], least: int) -> Iterator[tuple[int, np.ndar
                 stack.append((length, left))
 
 
-def _anchor_rows(least: int):
+def _texts_end_to_end(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    texts = [(t or "").encode("utf-8", "surrogatepass") for t in batch.column("text").to_pylist()]
+    return np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)])
+
+
+def _anchor_spread(least: int):
+    """Each anchor of a part of the texts with the smallest and the largest document that has it."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (s for b in batches for s in slices(b, limit=2 << 20)):
+            data, starts = _texts_end_to_end(batch)
+            anchor, begin, _, _ = anchors(data, starts, least)
+            doc = batch.column("doc_id").to_numpy()[np.searchsorted(starts, begin, side="right") - 1]
+            order = np.lexsort((doc, anchor))
+            anchor, doc = anchor[order], doc[order]
+            first = np.flatnonzero(np.concatenate([[True], anchor[1:] != anchor[:-1]])) if len(anchor) else np.zeros(0, np.int64)
+            last = np.append(first[1:], len(anchor))[: len(first)] - 1
+            columns = [pa.array(c) for c in (anchor[first].view(np.int64), doc[first], doc[last])]
+            yield pa.RecordBatch.from_arrays(columns, names=["anchor", "low", "high"])
+
+    return run
+
+
+def _hash_filter(shared: DataFrame) -> np.ndarray:
+    """One bit for each remainder of the shared anchors: ``FILTER_BITS`` bits, however many anchors there are."""
+    bit = F.pmod("anchor", F.lit(FILTER_BITS))
+    word = F.shiftright(bit, 6).cast("int").alias("word")
+    words = shared.select(word, F.expr("shiftleft(1L, cast(anchor & 63 as int))").alias("bits")).groupBy("word").agg(F.bit_or("bits").alias("bits"))
+    table = words.toArrow()
+    found = np.zeros(FILTER_BITS // 64, np.int64)
+    found[table.column("word").to_numpy()] = table.column("bits").to_numpy()
+    return found.view(np.uint64)
+
+
+def _anchor_rows(least: int, wanted: Broadcast[np.ndarray]):
+    """The anchors that pass the filter, each with its place and the hash of the passages around it."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (s for b in batches for s in slices(b, limit=2 << 20)):
-            texts = [(t or "").encode("utf-8", "surrogatepass") for t in batch.column("text").to_pylist()]
-            starts = np.cumsum([0, *map(len, texts)])
-            anchor, begin, number, context = anchors(np.frombuffer(b"".join(texts), np.uint8), starts, least)
+            data, starts = _texts_end_to_end(batch)
+            anchor, begin, number, context = anchors(data, starts, least)
+            bit = anchor % np.uint64(FILTER_BITS)
+            passed = (wanted.value[bit >> np.uint64(6)] >> (bit & np.uint64(63))) & np.uint64(1) == 1
+            anchor, begin, number, context = anchor[passed], begin[passed], number[passed], context[passed]
             text = np.searchsorted(starts, begin, side="right") - 1
             columns = [batch.column("doc_id").take(pa.array(text)), pa.array(anchor.view(np.int64)), pa.array(context.view(np.int64))]
             columns += [pa.array((begin - starts[text]).astype(np.int32)), pa.array((number + least - 1).astype(np.int32))]
@@ -189,12 +232,15 @@ def remove_repeats(docs: DataFrame, least: int = 50) -> DataFrame:
     whole and remove nothing elsewhere.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
+    named = docs.where("doc_id is not null")
+    spread = named.mapInArrow(_anchor_spread(least), "anchor long, low long, high long").groupBy("anchor")
+    shared = spread.agg(F.min("low").alias("low"), F.max("high").alias("high")).where("low < high").select("anchor")
+    shared = save_shared(shared, "shared-anchors")
+    passed = docs.sparkSession.sparkContext.broadcast(_hash_filter(shared))
     schema = "doc_id long, anchor long, context long, start int, length int"
-    every = save_shared(docs.where("doc_id is not null").mapInArrow(_anchor_rows(least), schema), "anchors")
-    spread = every.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-    found = save_shared(every.join(spread, "anchor", "left_semi"), "shared-anchors")
+    found = save_shared(named.mapInArrow(_anchor_rows(least, passed), schema), "anchors")
     first = F.min(F.struct("doc_id", "start", "length")).alias("first")
-    wanted = found.groupBy("anchor", "context").agg(first).select("anchor", "context", "first.*")
+    wanted = found.groupBy("anchor", "context").agg(first).join(shared, "anchor", "left_semi").select("anchor", "context", "first.*")
     wanted = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "context", "start", "length")).alias("wanted"))
     around = docs.join(wanted, "doc_id").mapInArrow(_surroundings, "anchor long, context long, first_id long, bytes binary")
     around = save_shared(around, "surroundings")
