@@ -2,11 +2,15 @@
 
 Every passage of ``least`` bytes picks the hash-smallest of its 20-byte strings
 as its anchor, so equal passages pick the same anchor wherever they stand, and
-neighbouring passages share one.  Only anchors that occur in more than one
-document are followed up: a first pass over the texts finds them, and a second
-one writes only what passes a filter of their hashes, because a text has far
-more anchors than repeat.  The filter has a fixed size; what it lets through
-wrongly is dropped by a join later.  The distinct surroundings of an anchor go to one
+neighbouring passages share one.
+
+Few anchors lie in repeated passages.  A passage reaches at least half of its
+other bytes to the left or to the right of its anchor, so an anchor matters
+only if the string of that reach, on either side, occurs in another document
+too.  A first pass over the texts finds these strings from four bytes of hash
+each, and a second one writes only the anchors that pass a filter of them.  The
+filter has a fixed size; what it lets through needlessly costs work and changes
+nothing.  The distinct surroundings of an anchor go to one
 suffix array; scanning its common-prefix intervals with a stack gives every
 group of equal strings of ``least`` bytes or more with all occurrences.  A
 group whose members all have the same byte before them is skipped, because a
@@ -22,7 +26,7 @@ document id, so very common lines cost no more than rare ones.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +39,39 @@ from cadastra.session import save_shared
 
 GRAM = 20
 GROUP_ROWS = 20_000
-FILTER_BITS = 1 << 27
+FILTER_BITS = 1 << 28
+PART_BYTES = 1 << 26  # of text for each part of the filter
+
+
+def _grams(substring: Callable[[np.ndarray, np.ndarray], np.ndarray], size: int) -> np.ndarray:
+    at = np.arange(size - GRAM + 1)
+    return mix(substring(at, at + GRAM))
+
+
+def _sliding(best: np.ufunc, values: np.ndarray, wide: int) -> np.ndarray:
+    """The smallest or largest of every ``wide`` neighbouring values, from two overlapping spans of a power of two."""
+    span = 1
+    while span * 2 <= wide:
+        values, span = best(values[:-span], values[span:]), span * 2
+    return best(values[: len(values) - (wide - span)], values[wide - span :]) if wide > span else values
+
+
+def reaches(data: np.ndarray, starts: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of anchors and hashes of the strings that reach from them to one side, within their text.
+
+    Equal passages of ``least`` bytes in two texts have such a string in common.
+    """
+    if len(data) < least:
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+    wide, half = least - GRAM + 1, (least - GRAM) // 2
+    substring = letter_sums(data)
+    grams = _grams(substring, len(data))
+    low = np.pad(_sliding(np.minimum, grams, wide), wide - 1)
+    at = np.flatnonzero(_sliding(np.maximum, low, wide) == grams)  # the smallest of some passage
+    text = np.searchsorted(starts, at, side="right") - 1
+    left, right = at[at - half >= starts[text]], at[at + GRAM + half <= starts[text + 1]]
+    keys = mix(substring(left - half, left + GRAM)), mix(substring(right, right + GRAM + half) + np.uint64(1))
+    return np.concatenate([left, right]), np.concatenate(keys)
 
 
 def anchors(data: np.ndarray, starts: np.ndarray, least: int) -> tuple[np.ndarray, ...]:
@@ -48,13 +84,7 @@ def anchors(data: np.ndarray, starts: np.ndarray, least: int) -> tuple[np.ndarra
     if len(data) < least:
         return tuple(np.zeros(0, t) for t in (np.uint64, np.int64, np.int64, np.uint64))
     substring = letter_sums(data)
-    at = np.arange(len(data) - GRAM + 1)
-    grams = mix(substring(at, at + GRAM))
-    # sliding minimum: the smallest of two overlapping spans of a power of two
-    low, span = grams, 1
-    while span * 2 <= wide:
-        low, span = np.minimum(low[:-span], low[span:]), span * 2
-    low = np.minimum(low[: len(low) - (wide - span)], low[wide - span :]) if wide > span else low
+    low = _sliding(np.minimum, _grams(substring, len(data)), wide)
     text = np.repeat(np.arange(len(starts) - 1), np.diff(starts))[: len(low)]
     valid = np.arange(len(low)) + least <= starts[text + 1]
     change = np.ones(len(low), bool)
@@ -115,44 +145,71 @@ def _texts_end_to_end(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)])
 
 
-def _anchor_spread(least: int):
-    """Each anchor of a part of the texts with the smallest and the largest document that has it."""
+def _reach_rows(least: int, parts: int):
+    """Hashes of the reaching strings of every document, dealt to ``parts``; one that several documents have comes twice."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (s for b in batches for s in slices(b, limit=2 << 20)):
+        for batch in (s for b in batches for s in slices(b)):
             data, starts = _texts_end_to_end(batch)
-            anchor, begin, _, _ = anchors(data, starts, least)
-            doc = batch.column("doc_id").to_numpy()[np.searchsorted(starts, begin, side="right") - 1]
-            order = np.lexsort((doc, anchor))
-            anchor, doc = anchor[order], doc[order]
-            first = np.flatnonzero(np.concatenate([[True], anchor[1:] != anchor[:-1]])) if len(anchor) else np.zeros(0, np.int64)
-            last = np.append(first[1:], len(anchor))[: len(first)] - 1
-            columns = [pa.array(c) for c in (anchor[first].view(np.int64), doc[first], doc[last])]
-            yield pa.RecordBatch.from_arrays(columns, names=["anchor", "low", "high"])
+            at, key = reaches(data, starts, least)
+            text = np.searchsorted(starts, at, side="right") - 1
+            order = np.lexsort((text, key))
+            key, text = key[order], text[order]
+            new = np.ones(len(key), bool)
+            new[1:] = (key[1:] != key[:-1]) | (text[1:] != text[:-1])
+            key = key[new]
+            third = np.zeros(len(key), bool)
+            third[2:] = key[2:] == key[:-2]
+            key = key[~third]
+            part = key % np.uint64(parts)
+            order = np.argsort(part, kind="stable")
+            hashes = (key[order] >> np.uint64(32)).astype("<u4")
+            used, first = np.unique(part[order], return_index=True)
+            ends = [*first[1:].tolist(), len(hashes)]
+            columns = [pa.array(used.astype(np.int32)), pa.array([hashes[a:b].tobytes() for a, b in zip(first.tolist(), ends)], pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, names=["part", "hashes"])
+
+    return run
+
+
+def _part_filter(parts: int):
+    """One part of the filter: a bit for every hash that came more than once."""
+
+    def run(group: pa.Table) -> pa.Table:
+        hashes = np.sort(np.frombuffer(b"".join(group.column("hashes").to_pylist()), "<u4"))
+        bits = np.zeros(FILTER_BITS // parts, bool)
+        bits[hashes[1:][hashes[1:] == hashes[:-1]] % np.uint32(len(bits))] = True
+        return pa.table({"part": group.column("part")[:1], "bits": pa.array([np.packbits(bits).tobytes()], pa.binary())})
 
     return run
 
 
-def _hash_filter(shared: DataFrame) -> np.ndarray:
-    """One bit for each remainder of the shared anchors: ``FILTER_BITS`` bits, however many anchors there are."""
-    bit = F.pmod("anchor", F.lit(FILTER_BITS))
-    word = F.shiftright(bit, 6).cast("int").alias("word")
-    words = shared.select(word, F.expr("shiftleft(1L, cast(anchor & 63 as int))").alias("bits")).groupBy("word").agg(F.bit_or("bits").alias("bits"))
-    table = words.toArrow()
-    found = np.zeros(FILTER_BITS // 64, np.int64)
-    found[table.column("word").to_numpy()] = table.column("bits").to_numpy()
-    return found.view(np.uint64)
+def _shared_reaches(docs: DataFrame, least: int) -> tuple[int, np.ndarray]:
+    """The number of parts, and a filter of ``FILTER_BITS`` bits for strings that several documents have."""
+    total = docs.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    parts = 256
+    while parts * PART_BYTES < total and parts * 64 < FILTER_BITS:
+        parts *= 2
+    rows = docs.mapInArrow(_reach_rows(least, parts), "part int, hashes binary")
+    found = rows.groupBy("part").applyInArrow(_part_filter(parts), "part int, bits binary").toArrow()
+    passed = np.zeros((parts, FILTER_BITS // parts // 8), np.uint8)
+    for part, bits in zip(found.column("part").to_pylist(), found.column("bits")):
+        passed[part] = np.frombuffer(bits.as_buffer(), np.uint8)
+    return parts, passed.ravel()
 
 
-def _anchor_rows(least: int, wanted: Broadcast[np.ndarray]):
+def _anchor_rows(least: int, parts: int, shared: Broadcast[np.ndarray]):
     """The anchors that pass the filter, each with its place and the hash of the passages around it."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (s for b in batches for s in slices(b, limit=2 << 20)):
             data, starts = _texts_end_to_end(batch)
             anchor, begin, number, context = anchors(data, starts, least)
-            bit = anchor % np.uint64(FILTER_BITS)
-            passed = (wanted.value[bit >> np.uint64(6)] >> (bit & np.uint64(63))) & np.uint64(1) == 1
+            at, key = reaches(data, starts, least)
+            size = np.uint64(FILTER_BITS // parts)
+            bit = key % np.uint64(parts) * size + (key >> np.uint64(32)) % size
+            at = np.sort(at[(shared.value[bit >> np.uint64(3)] << (bit & np.uint64(7)).astype(np.uint8)) & 128 > 0])
+            passed = np.searchsorted(at, begin) < np.searchsorted(at, begin + number + least - GRAM)
             anchor, begin, number, context = anchor[passed], begin[passed], number[passed], context[passed]
             text = np.searchsorted(starts, begin, side="right") - 1
             columns = [batch.column("doc_id").take(pa.array(text)), pa.array(anchor.view(np.int64)), pa.array(context.view(np.int64))]
@@ -233,14 +290,12 @@ def remove_repeats(docs: DataFrame, least: int = 50) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     named = docs.where("doc_id is not null")
-    spread = named.mapInArrow(_anchor_spread(least), "anchor long, low long, high long").groupBy("anchor")
-    shared = spread.agg(F.min("low").alias("low"), F.max("high").alias("high")).where("low < high").select("anchor")
-    shared = save_shared(shared, "shared-anchors")
-    passed = docs.sparkSession.sparkContext.broadcast(_hash_filter(shared))
+    parts, passed = _shared_reaches(named, least)
+    shared = docs.sparkSession.sparkContext.broadcast(passed)
     schema = "doc_id long, anchor long, context long, start int, length int"
-    found = save_shared(named.mapInArrow(_anchor_rows(least, passed), schema), "anchors")
+    found = save_shared(named.mapInArrow(_anchor_rows(least, parts, shared), schema), "anchors")
     first = F.min(F.struct("doc_id", "start", "length")).alias("first")
-    wanted = found.groupBy("anchor", "context").agg(first).join(shared, "anchor", "left_semi").select("anchor", "context", "first.*")
+    wanted = found.groupBy("anchor", "context").agg(first).select("anchor", "context", "first.*")
     wanted = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "context", "start", "length")).alias("wanted"))
     around = docs.join(wanted, "doc_id").mapInArrow(_surroundings, "anchor long, context long, first_id long, bytes binary")
     around = save_shared(around, "surroundings")
