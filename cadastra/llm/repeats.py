@@ -212,37 +212,50 @@ def _anchor_rows(least: int, parts: int, shared: Broadcast[np.ndarray]):
             passed = np.searchsorted(at, begin) < np.searchsorted(at, begin + number + least - GRAM)
             anchor, begin, number, context = anchor[passed], begin[passed], number[passed], context[passed]
             text = np.searchsorted(starts, begin, side="right") - 1
-            columns = [batch.column("doc_id").take(pa.array(text)), pa.array(anchor.view(np.int64)), pa.array(context.view(np.int64))]
-            columns += [pa.array((begin - starts[text]).astype(np.int32)), pa.array((number + least - 1).astype(np.int32))]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "anchor", "context", "start", "length"])
+            order = np.lexsort((begin, context, text))
+            anchor, begin, number, context, text = (c[order] for c in (anchor, begin, number, context, text))
+            new = np.ones(len(text), bool)
+            new[1:] = (text[1:] != text[:-1]) | (context[1:] != context[:-1])
+            first = np.flatnonzero(new)
+            places = pa.ListArray.from_arrays(pa.array(np.append(first, len(text)).astype(np.int32)), pa.array((begin - starts[text]).astype(np.int32)))
+            columns = [batch.column("doc_id").take(pa.array(text[first])), pa.array(context[first].view(np.int64)), pa.array(anchor[first].view(np.int64))]
+            columns += [places, pa.array((number[first] + least - 1).astype(np.int32))]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "context", "anchor", "starts", "length"])
 
     return run
 
 
 def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    names = ["anchor", "context", "first_id", "bytes"]
-    kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary()]
+    names = ["anchor", "doc_id", "starts", "bytes"]
+    kinds = [pa.int64(), pa.int64(), pa.list_(pa.int32()), pa.binary()]
     for batch in (s for b in batches for s in slices(b)):
         rows = []
-        for r in batch.to_pylist():
-            data = (r["text"] or "").encode("utf-8", "surrogatepass")
-            rows += [(w["anchor"], w["context"], r["doc_id"], data[w["start"] : w["start"] + w["length"]]) for w in r["wanted"]]
+        for doc, text, wanted in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "wanted"))):
+            data = (text or "").encode("utf-8", "surrogatepass")
+            rows += [(w["anchor"], doc, w["starts"], data[w["starts"][0] : w["starts"][0] + w["length"]]) for w in wanted]
         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows) if rows else [[]] * 4, kinds)], names=names)
 
 
 def _covers(least: int):
-    """For each surrounding: the parts that repeat, each with the smallest document that has it."""
+    """The runs of each surrounding that an earlier document has."""
 
     def run(group: pa.Table) -> pa.Table:
-        texts, first = group.column("bytes").to_pylist(), group.column("first_id").to_numpy()
-        found = [(np.arange(len(texts)), np.zeros(len(texts), np.int64), np.array([len(t) for t in texts]), first)]
+        texts, doc = group.column("bytes").to_pylist(), group.column("doc_id").to_numpy()
+        found = [np.zeros((3, 0), np.int64)]
         for length, text, offset in repeat_groups(texts, least):
-            found.append((text, offset, offset + length, np.full(len(text), first[text].min())))
-        text, begin, end, earliest = (np.concatenate(c).astype(np.int64) for c in zip(*found))
-        useful = (earliest < first[text]) | (np.arange(len(text)) < len(texts))
-        text, begin, end, earliest = text[useful], begin[useful], end[useful], earliest[useful]
-        columns = [group.column("anchor").take(pa.array(text)), group.column("context").take(pa.array(text)), begin, end, earliest]
-        return pa.table(columns, names=["anchor", "context", "begin", "end", "earliest"])
+            later = doc[text] > doc[text].min()
+            found.append(np.stack([text[later], offset[later], offset[later] + length]))
+        text, begin, end = np.concatenate(found, 1)
+        # runs that touch become one, each text on a stretch of its own
+        stretch = text * (2 + max(map(len, texts)))
+        order = np.argsort(stretch + begin, kind="stable")
+        text, begin, end, stretch = text[order], begin[order], end[order], stretch[order]
+        furthest = np.maximum.accumulate(stretch + end) if len(text) else end
+        new = np.flatnonzero(np.concatenate([[True], (stretch + begin)[1:] > furthest[:-1]])[: len(text)])
+        last = np.append(new[1:], len(text))[: len(new)] - 1
+        rows = pa.array(text[new])
+        columns = [group.column("doc_id").take(rows), group.column("starts").take(rows), begin[new], furthest[last] - stretch[last]]
+        return pa.table(columns, names=["doc_id", "starts", "begin", "end"])
 
     return run
 
@@ -250,14 +263,12 @@ def _covers(least: int):
 def _passage_covers(around: DataFrame, least: int) -> DataFrame:
     """What ``_covers`` finds, from the passages of ``least`` bytes one by one."""
     offset = F.explode(F.sequence(F.lit(0), F.octet_length("bytes") - least)).alias("offset")
-    passages = around.select("anchor", "context", "first_id", "bytes", offset)
+    passages = around.select("doc_id", "starts", "bytes", offset)
     passages = passages.withColumn("passage", F.expr(f"substring(bytes, offset + 1, {least})")).drop("bytes")
-    earliest = passages.groupBy("passage").agg(F.min("first_id").alias("earliest"), F.max("first_id").alias("last")).where("earliest < last")
+    earliest = passages.groupBy("passage").agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("last")).where("earliest < last")
     begin = F.col("offset").cast("long")
-    repeated = passages.join(earliest, "passage").where("earliest < first_id")
-    repeated = repeated.select("anchor", "context", begin.alias("begin"), (begin + least).alias("end"), "earliest")
-    whole = F.octet_length("bytes").cast("long").alias("end")
-    return repeated.union(around.select("anchor", "context", F.lit(0).cast("long").alias("begin"), whole, "first_id"))
+    repeated = passages.join(earliest, "passage").where("earliest < doc_id")
+    return repeated.select("doc_id", "starts", begin.alias("begin"), (begin + least).alias("end"))
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -292,21 +303,24 @@ def remove_repeats(docs: DataFrame, least: int = 50) -> DataFrame:
     named = docs.where("doc_id is not null")
     parts, passed = _shared_reaches(named, least)
     shared = docs.sparkSession.sparkContext.broadcast(passed)
-    schema = "doc_id long, anchor long, context long, start int, length int"
+    schema = "doc_id long, context long, anchor long, starts array<int>, length int"
     found = save_shared(named.mapInArrow(_anchor_rows(least, parts, shared), schema), "anchors")
-    first = F.min(F.struct("doc_id", "start", "length")).alias("first")
-    wanted = found.groupBy("anchor", "context").agg(first).select("anchor", "context", "first.*")
-    wanted = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "context", "start", "length")).alias("wanted"))
-    around = docs.join(wanted, "doc_id").mapInArrow(_surroundings, "anchor long, context long, first_id long, bytes binary")
+    # the first document with some surroundings may share parts of them with earlier ones; all later documents lose them whole
+    first = F.min(F.struct("doc_id", "anchor", "starts", "length")).alias("first")
+    firsts = found.groupBy("context").agg(first, F.max("doc_id").alias("last")).select("context", "first.*", "last")
+    firsts = save_shared(firsts, "first-surroundings")
+    copied = firsts.where("doc_id < last").select("context", F.col("doc_id").alias("earliest"))
+    whole = found.join(copied, "context").where("earliest < doc_id")
+    whole = whole.select("doc_id", "starts", F.lit(0).cast("long").alias("begin"), F.col("length").cast("long").alias("end"))
+    groups = 1 + firsts.count() // GROUP_ROWS
+    crowded = save_shared(firsts.groupBy("anchor").count().where(F.col("count") > GROUP_ROWS // 4).select("anchor"), "crowded-anchors")
+    wanted = firsts.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "starts", "length")).alias("wanted"))
+    around = named.join(wanted, "doc_id").mapInArrow(_surroundings, "anchor long, doc_id long, starts array<int>, bytes binary")
     around = save_shared(around, "surroundings")
-    groups = 1 + around.count() // GROUP_ROWS
-    crowded = save_shared(around.groupBy("anchor").count().where(F.col("count") > GROUP_ROWS // 4).select("anchor"), "crowded-anchors")
-    covers = around.join(crowded, "anchor", "left_anti").groupBy(F.pmod("anchor", F.lit(groups)).alias("part")).applyInArrow(
-        _covers(least), "anchor long, context long, begin long, end long, earliest long"
-    )
-    covers = covers.union(_passage_covers(around.join(crowded, "anchor", "left_semi"), least))
-    parts = found.join(covers, ["anchor", "context"]).where("earliest < doc_id")
-    part = F.struct((F.col("start") + F.col("begin")).alias("begin"), (F.col("start") + F.col("end")).alias("end"))
-    parts = parts.groupBy("doc_id").agg(F.collect_set(part).alias("parts"))
+    covers = around.join(crowded, "anchor", "left_anti").groupBy(F.pmod("anchor", F.lit(groups)).alias("part"))
+    covers = covers.applyInArrow(_covers(least), "doc_id long, starts array<int>, begin long, end long")
+    covers = covers.union(_passage_covers(around.join(crowded, "anchor", "left_semi"), least)).union(whole)
+    part = F.transform("starts", lambda start: F.struct((start + F.col("begin")).alias("begin"), (start + F.col("end")).alias("end")))
+    parts = covers.groupBy("doc_id").agg(F.flatten(F.collect_list(part)).alias("parts"))
     span = "array<struct<begin:long,end:long>>"
     return docs.join(parts, "doc_id", "left").mapInArrow(_cut, f"doc_id long, n_bytes long, removed {span}, kept binary")
