@@ -27,6 +27,7 @@ document id, so very common lines cost no more than rare ones.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -43,9 +44,19 @@ FILTER_BITS = 1 << 28
 PART_BYTES = 1 << 26  # of text for each part of the filter
 
 
-def _grams(substring: Callable[[np.ndarray, np.ndarray], np.ndarray], size: int) -> np.ndarray:
-    at = np.arange(size - GRAM + 1)
-    return mix(substring(at, at + GRAM))
+class Hashes(NamedTuple):
+    """Hashes of texts end to end: of any substring, of every short string, and the smallest of these in every passage."""
+
+    substring: Callable[[np.ndarray, np.ndarray], np.ndarray]
+    grams: np.ndarray
+    low: np.ndarray
+
+    @classmethod
+    def of(cls, data: np.ndarray, least: int) -> Hashes:
+        substring = letter_sums(data)
+        at = np.arange(max(0, len(data) - GRAM + 1))
+        grams = mix(substring(at, at + GRAM))
+        return cls(substring, grams, _sliding(np.minimum, grams, least - GRAM + 1) if len(data) >= least else grams[:0])
 
 
 def _sliding(best: np.ufunc, values: np.ndarray, wide: int) -> np.ndarray:
@@ -56,35 +67,32 @@ def _sliding(best: np.ufunc, values: np.ndarray, wide: int) -> np.ndarray:
     return best(values[: len(values) - (wide - span)], values[wide - span :]) if wide > span else values
 
 
-def reaches(data: np.ndarray, starts: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+def reaches(hashes: Hashes, starts: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
     """Positions of anchors and hashes of the strings that reach from them to one side, within their text.
 
     Equal passages of ``least`` bytes in two texts have such a string in common.
     """
-    if len(data) < least:
+    substring, grams, low = hashes
+    if not len(low):
         return np.zeros(0, np.int64), np.zeros(0, np.uint64)
     wide, half = least - GRAM + 1, (least - GRAM) // 2
-    substring = letter_sums(data)
-    grams = _grams(substring, len(data))
-    low = np.pad(_sliding(np.minimum, grams, wide), wide - 1)
-    at = np.flatnonzero(_sliding(np.maximum, low, wide) == grams)  # the smallest of some passage
+    at = np.flatnonzero(_sliding(np.maximum, np.pad(low, wide - 1), wide) == grams)  # the smallest of some passage
     text = np.searchsorted(starts, at, side="right") - 1
     left, right = at[at - half >= starts[text]], at[at + GRAM + half <= starts[text + 1]]
     keys = mix(substring(left - half, left + GRAM)), mix(substring(right, right + GRAM + half) + np.uint64(1))
     return np.concatenate([left, right]), np.concatenate(keys)
 
 
-def anchors(data: np.ndarray, starts: np.ndarray, least: int) -> tuple[np.ndarray, ...]:
+def anchors(hashes: Hashes, starts: np.ndarray, least: int) -> tuple[np.ndarray, ...]:
     """Anchor hash, first passage, number of passages and content hash of every run of passages with one anchor.
 
-    ``data`` holds texts end to end, ``starts`` where each begins and the total
-    length; passages do not cross from one text into the next.
+    ``starts`` holds where each text begins and the total length; passages do
+    not cross from one text into the next.
     """
     wide = least - GRAM + 1
-    if len(data) < least:
+    substring, _, low = hashes
+    if not len(low):
         return tuple(np.zeros(0, t) for t in (np.uint64, np.int64, np.int64, np.uint64))
-    substring = letter_sums(data)
-    low = _sliding(np.minimum, _grams(substring, len(data)), wide)
     text = np.repeat(np.arange(len(starts) - 1), np.diff(starts))[: len(low)]
     valid = np.arange(len(low)) + least <= starts[text + 1]
     change = np.ones(len(low), bool)
@@ -151,7 +159,7 @@ def _reach_rows(least: int, parts: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (s for b in batches for s in slices(b)):
             data, starts = _texts_end_to_end(batch)
-            at, key = reaches(data, starts, least)
+            at, key = reaches(Hashes.of(data, least), starts, least)
             text = np.searchsorted(starts, at, side="right") - 1
             order = np.lexsort((text, key))
             key, text = key[order], text[order]
@@ -204,12 +212,18 @@ def _anchor_rows(least: int, parts: int, shared: Broadcast[np.ndarray]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (s for b in batches for s in slices(b, limit=2 << 20)):
             data, starts = _texts_end_to_end(batch)
-            anchor, begin, number, context = anchors(data, starts, least)
-            at, key = reaches(data, starts, least)
+            hashes = Hashes.of(data, least)
+            anchor, begin, number, context = anchors(hashes, starts, least)
+            at, key = reaches(hashes, starts, least)
             size = np.uint64(FILTER_BITS // parts)
             bit = key % np.uint64(parts) * size + (key >> np.uint64(32)) % size
-            at = np.sort(at[(shared.value[bit >> np.uint64(3)] << (bit & np.uint64(7)).astype(np.uint8)) & 128 > 0])
-            passed = np.searchsorted(at, begin) < np.searchsorted(at, begin + number + least - GRAM)
+            at = at[(shared.value[bit >> np.uint64(3)] << (bit & np.uint64(7)).astype(np.uint8)) & 128 > 0]
+            # passages whose own anchor is among those
+            grams = np.full(len(hashes.grams), ~np.uint64(0))
+            grams[at] = hashes.grams[at]
+            own = _sliding(np.minimum, grams, least - GRAM + 1) == hashes.low if len(hashes.low) else np.zeros(0, bool)
+            before = np.concatenate([[0], np.cumsum(own)])
+            passed = before[begin] < before[begin + number]
             anchor, begin, number, context = anchor[passed], begin[passed], number[passed], context[passed]
             text = np.searchsorted(starts, begin, side="right") - 1
             order = np.lexsort((begin, context, text))
