@@ -36,7 +36,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadastra.llm.words import letter_sums, mix, slices
-from cadastra.session import save_shared
+from cadastra.session import free_shuffles, save_shared
 
 GRAM = 20
 GROUP_ROWS = 20_000
@@ -319,10 +319,12 @@ def remove_repeats(docs: DataFrame, least: int = 50) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(passed)
     schema = "doc_id long, context long, anchor long, starts array<int>, length int"
     found = save_shared(named.mapInArrow(_anchor_rows(least, parts, shared), schema), "anchors")
+    free_shuffles(docs.sparkSession)
     # the first document with some surroundings may share parts of them with earlier ones; all later documents lose them whole
     first = F.min(F.struct("doc_id", "anchor", "starts", "length")).alias("first")
     firsts = found.groupBy("context").agg(first, F.max("doc_id").alias("last")).select("context", "first.*", "last")
     firsts = save_shared(firsts, "first-surroundings")
+    free_shuffles(docs.sparkSession)
     copied = firsts.where("doc_id < last").select("context", F.col("doc_id").alias("earliest"))
     whole = found.join(copied, "context").where("earliest < doc_id")
     whole = whole.select("doc_id", "starts", F.lit(0).cast("long").alias("begin"), F.col("length").cast("long").alias("end"))
@@ -331,6 +333,7 @@ def remove_repeats(docs: DataFrame, least: int = 50) -> DataFrame:
     wanted = firsts.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "starts", "length")).alias("wanted"))
     around = named.join(wanted, "doc_id").mapInArrow(_surroundings, "anchor long, doc_id long, starts array<int>, bytes binary")
     around = save_shared(around, "surroundings")
+    free_shuffles(docs.sparkSession)
     covers = around.join(crowded, "anchor", "left_anti").groupBy(F.pmod("anchor", F.lit(groups)).alias("part"))
     covers = covers.applyInArrow(_covers(least), "doc_id long, starts array<int>, begin long, end long")
     covers = covers.union(_passage_covers(around.join(crowded, "anchor", "left_semi"), least)).union(whole)
