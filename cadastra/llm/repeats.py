@@ -330,14 +330,17 @@ def remove_repeats(docs: DataFrame, least: int = 50) -> DataFrame:
     whole = whole.select("doc_id", "starts", F.lit(0).cast("long").alias("begin"), F.col("length").cast("long").alias("end"))
     groups = 1 + firsts.count() // GROUP_ROWS
     crowded = save_shared(firsts.groupBy("anchor").count().where(F.col("count") > GROUP_ROWS // 4).select("anchor"), "crowded-anchors")
-    wanted = firsts.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "starts", "length")).alias("wanted"))
-    around = named.join(wanted, "doc_id").mapInArrow(_surroundings, "anchor long, doc_id long, starts array<int>, bytes binary")
-    around = save_shared(around, "surroundings")
-    free_shuffles(docs.sparkSession)
-    covers = around.join(crowded, "anchor", "left_anti").groupBy(F.pmod("anchor", F.lit(groups)).alias("part"))
+
+    def around(some: DataFrame) -> DataFrame:
+        wanted = some.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "starts", "length")).alias("wanted"))
+        return named.join(wanted, "doc_id").mapInArrow(_surroundings, "anchor long, doc_id long, starts array<int>, bytes binary")
+
+    covers = around(firsts.join(crowded, "anchor", "left_anti")).groupBy(F.pmod("anchor", F.lit(groups)).alias("part"))
     covers = covers.applyInArrow(_covers(least), "doc_id long, starts array<int>, begin long, end long")
-    covers = covers.union(_passage_covers(around.join(crowded, "anchor", "left_semi"), least)).union(whole)
+    covers = covers.union(_passage_covers(around(firsts.join(crowded, "anchor", "left_semi")), least)).union(whole)
     part = F.transform("starts", lambda start: F.struct((start + F.col("begin")).alias("begin"), (start + F.col("end")).alias("end")))
     parts = covers.groupBy("doc_id").agg(F.flatten(F.collect_list(part)).alias("parts"))
     span = "array<struct<begin:long,end:long>>"
-    return docs.join(parts, "doc_id", "left").mapInArrow(_cut, f"doc_id long, n_bytes long, removed {span}, kept binary")
+    # the rows with ids are shuffled as above, so Spark does it once for both joins
+    cut = named.join(parts, "doc_id", "left").unionByName(docs.where("doc_id is null"), allowMissingColumns=True)
+    return cut.mapInArrow(_cut, f"doc_id long, n_bytes long, removed {span}, kept binary")
