@@ -7,7 +7,6 @@ one for single-machine runs and tests.
 
 from __future__ import annotations
 
-import gc
 import os
 import tempfile
 import uuid
@@ -80,14 +79,3 @@ def save_shared(df: DataFrame, name: str) -> DataFrame:
     path = shared_path(df.sparkSession, name)
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def free_shuffles(spark: SparkSession) -> None:
-    """Delete the shuffle files of jobs whose results are saved.
-
-    Spark deletes them once the driver's JVM has collected the objects that
-    stand for them, which may be long after; between steps that each move much
-    data, asking for a collection keeps the executors' disks from filling up.
-    """
-    gc.collect()  # Python's handles keep JVM objects alive
-    spark.sparkContext._jvm.System.gc()
