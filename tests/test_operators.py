@@ -72,6 +72,23 @@ def test_nearest_matches_brute_force(spark):
         assert got[i] == (best[1], best[0])
 
 
+def test_nearest_segments_in_many_tiles(spark):
+    rnd = random.Random(8)
+    left = _points(300, 6) + [(9999, None, None)]
+    right = [(i // 2, rnd.uniform(0, 1), rnd.uniform(0, 1), rnd.uniform(0, 1), rnd.uniform(0, 1)) for i in range(60)]
+    L = spark.createDataFrame(left, "id long, lon double, lat double")
+    R = spark.createDataFrame(right, "rid long, _ax double, _ay double, _bx double, _by double")
+    got = {r["id"]: (r["rid"], r["distance"]) for r in S.nearest(L, R, ["id"], "rid", metric="d", rows_per_task=40).collect()}
+    assert len(got) == len(left) and got[9999] == (None, None)
+    for i, x, y in left[:-1]:
+        found = []
+        for rid, ax, ay, bx, by in right:
+            t = min(max(((x - ax) * (bx - ax) + (y - ay) * (by - ay)) / ((bx - ax) ** 2 + (by - ay) ** 2), 0), 1)
+            found.append((math.hypot(x - ax - t * (bx - ax), y - ay - t * (by - ay)), rid))
+        assert got[i][0] == min(found)[1] and got[i][1] == pytest.approx(min(found)[0])
+    assert {r["rid"] for r in S.nearest(L, R.limit(0), ["id"], "rid").collect()} == {None}
+
+
 def test_box_median_exact(spark):
     left = spark.createDataFrame([(1, 0.0, 0.0), (2, 10.0, 10.0)], "id long, lon double, lat double")
     right = spark.createDataFrame(
