@@ -2,6 +2,7 @@
 
 import math
 import random
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -89,6 +90,30 @@ def test_nearest_segments_in_many_tiles(spark):
     assert {r["rid"] for r in S.nearest(L, R.limit(0), ["id"], "rid").collect()} == {None}
 
 
+def _scattered(spark, n, seed):
+    return spark.range(n).select("id", (F.rand(seed) / 100).alias("lon"), (F.rand(seed + 1) / 100).alias("lat"))
+
+
+def test_dense_block_is_not_compared_pair_by_pair(spark):
+    # 100,000 rows and as many points within a hundredth of the extent are ten billion pairs
+    left, right = _scattered(spark, 100_000, 1), _scattered(spark, 100_000, 3).union(spark.createDataFrame([(-1, 1.0, 1.0)], "id long, lon double, lat double"))
+    started = time.monotonic()
+    assert S.nearest(left, S.point_segments(right.withColumnRenamed("id", "rid")), ["id"], "rid").where("distance < 1e-6").count() == 100_000
+    assert S.box_count(left, right, ["id"], 0.002, 0.002).agg(F.min("n")).first()[0] > 3000
+    assert time.monotonic() - started < 60
+
+
+def test_box_counts_by_group_in_parts(spark):
+    left, right = _points(150, 1), _points(100, 2)
+    L = spark.createDataFrame(left, "id long, lon double, lat double")
+    R = spark.createDataFrame(right, "rid long, lon double, lat double")
+    found = S.box_counts(L, R, ["id"], 0.05, 0.04, group=F.col("rid") % 3, groups=3, around="left", rows_per_task=50, points_per_task=20)
+    got = {r["id"]: r["counts"] for r in found.collect()}
+    for i, x, y in left:
+        inside = [r for r, a, b in right if x - 0.05 <= a <= x + 0.05 and y - 0.04 <= b <= y + 0.04]
+        assert got[i] == [sum(r % 3 == g for r in inside) for g in range(3)]
+
+
 def test_box_median_exact(spark):
     left = spark.createDataFrame([(1, 0.0, 0.0), (2, 10.0, 10.0)], "id long, lon double, lat double")
     right = spark.createDataFrame(
