@@ -2,6 +2,7 @@
 
 import math
 import random
+import statistics
 import time
 
 import pytest
@@ -100,6 +101,8 @@ def test_dense_block_is_not_compared_pair_by_pair(spark):
     started = time.monotonic()
     assert S.nearest(left, S.point_segments(right.withColumnRenamed("id", "rid")), ["id"], "rid").where("distance < 1e-6").count() == 100_000
     assert S.box_count(left, right, ["id"], 0.002, 0.002).agg(F.min("n")).first()[0] > 3000
+    values = right.withColumn("v", F.col("id").cast("double"))
+    assert 0 < S.box_median(left, values, ["id"], ["v"], 0.002, 0.002).agg(F.min("_m_v")).first()[0] < 100_000
     assert time.monotonic() - started < 60
 
 
@@ -124,6 +127,22 @@ def test_box_median_exact(spark):
     assert m[1] == 2.5 and (m[2] is None or math.isnan(m[2]))
 
 
+@pytest.mark.parametrize("approx", [None, 0.01])
+def test_box_median_matches_brute_force(spark, approx):
+    rnd = random.Random(5)
+    left = _points(120, 1)
+    right = [(x, y, None if i % 9 == 0 else float(rnd.randrange(40))) for i, x, y in _points(200, 2)]
+    L = spark.createDataFrame(left, "id long, lon double, lat double")
+    R = spark.createDataFrame(right, "lon double, lat double, v double")
+    got = {r["id"]: r["_m_v"] for r in S.box_median(L, R, ["id"], ["v"], 0.05, 0.04, rows_per_task=50, approx=approx).collect()}
+    for i, x, y in left:
+        inside = sorted(v for a, b, v in right if v is not None and x - 0.05 <= a <= x + 0.05 and y - 0.04 <= b <= y + 0.04)
+        if approx and len(inside) > 100:
+            assert got[i] == inside[(len(inside) - 1) // 2]
+        else:
+            assert got[i] == statistics.median(inside) if inside else math.isnan(got[i])
+
+
 def test_exact_quotas_and_folds(spark):
     rows = [(f"K{i:05d}", "A" if i % 10 else "B") for i in range(2000)]
     df = spark.createDataFrame(rows, "ID string, CLASE string")
