@@ -31,7 +31,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadastra.llm.words import letter_sums, mix, slices
@@ -299,28 +299,36 @@ def remove_repeats(docs: DataFrame, least: int = 50) -> DataFrame:
     columns are ignored.  Null and shorter texts, and rows without an id, stay
     whole and remove nothing elsewhere.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    docs = docs.select("doc_id", "text")
+    if dict(docs.dtypes)["doc_id"] != "bigint":  # even a cast to the same type would keep Spark from shuffling texts once for both joins
+        docs = docs.withColumn("doc_id", F.col("doc_id").cast("long"))
     named = docs.where("doc_id is not null")
     parts, passed = _shared_reaches(named, least)
     shared = docs.sparkSession.sparkContext.broadcast(passed)
     schema = "doc_id long, context long, anchor long, starts array<int>, length int"
-    found = save_shared(named.mapInArrow(_anchor_rows(least, parts, shared), schema), "anchors")
-    # the first document with some surroundings may share parts of them with earlier ones; all later documents lose them whole
-    first = F.min(F.struct("doc_id", "anchor", "starts", "length")).alias("first")
-    firsts = found.groupBy("context").agg(first, F.max("doc_id").alias("last")).select("context", "first.*", "last")
-    firsts = save_shared(firsts, "first-surroundings")
-    copied = firsts.where("doc_id < last").select("context", F.col("doc_id").alias("earliest"))
-    whole = found.join(copied, "context").where("earliest < doc_id")
-    whole = whole.select("doc_id", "starts", F.lit(0).cast("long").alias("begin"), F.col("length").cast("long").alias("end"))
-    groups = 1 + firsts.count() // GROUP_ROWS
-    crowded = save_shared(firsts.groupBy("anchor").count().where(F.col("count") > GROUP_ROWS // 4).select("anchor"), "crowded-anchors")
-    wanted = firsts.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "starts", "length")).alias("wanted"))
-    around = named.join(wanted, "doc_id").mapInArrow(_surroundings, "anchor long, doc_id long, starts array<int>, bytes binary")
-    around = save_shared(around, "surroundings")
-    covers = around.join(crowded, "anchor", "left_anti").groupBy(F.pmod("anchor", F.lit(groups)).alias("part"))
-    covers = covers.applyInArrow(_covers(least), "doc_id long, starts array<int>, begin long, end long")
-    covers = covers.union(_passage_covers(around.join(crowded, "anchor", "left_semi"), least)).union(whole)
+    found = named.mapInArrow(_anchor_rows(least, parts, shared), schema)
+    # the first document with some surroundings may share parts of them with others; all later documents lose them whole
+    by_document = Window.partitionBy("context").orderBy("doc_id", "anchor", "starts", "length")
+    found = found.withColumns({"place": F.row_number().over(by_document), "earliest": F.first("doc_id").over(by_document)})
+    found = found.where("place = 1 or earliest < doc_id").select("doc_id", F.when(F.col("place") == 1, F.col("anchor")).alias("anchor"), "starts", "length")
+    found = save_shared(found, "anchors")
+    firsts = found.where("anchor is not null")
+    whole = found.where("anchor is null").select("doc_id", "starts", F.lit(0).cast("long").alias("begin"), F.col("length").cast("long").alias("end"))
+    # an anchor that always has the same surroundings shares nothing else
+    varied = save_shared(firsts.groupBy("anchor").agg(F.count("*").alias("around")).where("around > 1"), "varied-anchors")
+    crowded = F.col("around") > GROUP_ROWS // 4
+    rows, crowds = varied.agg(F.sum(F.when(~crowded, F.col("around"))), F.count_if(crowded)).first()
+
+    def surroundings(anchors: DataFrame) -> DataFrame:
+        wanted = firsts.join(anchors, "anchor", "left_semi").groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "starts", "length")).alias("wanted"))
+        return named.join(wanted, "doc_id").mapInArrow(_surroundings, "anchor long, doc_id long, starts array<int>, bytes binary")
+
+    covers = surroundings(varied.where(~crowded)).groupBy(F.pmod("anchor", F.lit(1 + (rows or 0) // GROUP_ROWS)).alias("part"))
+    covers = covers.applyInArrow(_covers(least), "doc_id long, starts array<int>, begin long, end long").union(whole)
+    if crowds:
+        covers = covers.union(_passage_covers(save_shared(surroundings(varied.where(crowded)), "crowded-surroundings"), least))
     part = F.transform("starts", lambda start: F.struct((start + F.col("begin")).alias("begin"), (start + F.col("end")).alias("end")))
     parts = covers.groupBy("doc_id").agg(F.flatten(F.collect_list(part)).alias("parts"))
     span = "array<struct<begin:long,end:long>>"
-    return docs.join(parts, "doc_id", "left").mapInArrow(_cut, f"doc_id long, n_bytes long, removed {span}, kept binary")
+    joined = named.join(parts, "doc_id", "left").unionByName(docs.where("doc_id is null"), allowMissingColumns=True)
+    return joined.mapInArrow(_cut, f"doc_id long, n_bytes long, removed {span}, kept binary")

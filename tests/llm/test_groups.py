@@ -123,6 +123,37 @@ def test_repeats_around_a_common_phrase_do_not_meet_in_one_task(spark, monkeypat
     assert removed
 
 
+def test_whole_copies_need_no_suffix_array(spark, monkeypatch):
+    rng = random.Random(5)
+    texts = [sentence(rng, 40) for _ in range(10)]
+
+    def never(least):
+        def run(group):
+            raise AssertionError("surroundings that are always the same were compared")
+
+        return run
+
+    monkeypatch.setattr(repeats, "_covers", never)
+    found = remove_repeats(spark.createDataFrame([(d, texts[d % 10]) for d in range(30)], "doc_id long, text string"))
+    assert {r["doc_id"]: bytes(r["kept"]).decode() for r in found.collect()} == {d: texts[d] if d < 10 else "" for d in range(30)}
+
+
+def test_repeats_shuffle_texts_once(spark, scratch):
+    rng = random.Random(6)
+    passage = sentence(rng, 20)
+    docs = spark.createDataFrame([(d, sentence(rng, 20) + passage + sentence(rng, 20)) for d in range(30)], "doc_id long, text string")
+    docs.write.parquet(f"{scratch}/texts")
+    broadcast = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(broadcast)
+    spark.conf.set(broadcast, "-1")  # as if the tables were large
+    try:
+        found = remove_repeats(spark.read.parquet(f"{scratch}/texts"))
+        assert sum(len(r["removed"]) for r in found.collect()) == 29
+        assert "ReusedExchange" in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(broadcast, before)
+
+
 def test_leaks_are_found_and_clean_documents_left(spark, odd, none):
     rng = random.Random(6)
     items = [(i, sentence(rng, n)) for i, n in enumerate((12, 20, 33, 48, 60, 90))] + [(6, None), (7, "")]
