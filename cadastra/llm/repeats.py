@@ -10,7 +10,7 @@ only if the string of that reach, on either side, occurs in another document
 too.  A first pass over the texts finds these strings from four bytes of hash
 each, and a second one writes only the anchors that pass a filter of them.  The
 filter has a fixed size; what it lets through needlessly costs work and changes
-nothing.  The distinct surroundings of an anchor go to one
+nothing.  The distinct surroundings of each such string go to one
 suffix array; scanning its common-prefix intervals with a stack gives every
 group of equal strings of ``least`` bytes or more with all occurrences.  A
 group whose members all have the same byte before them is skipped, because a
@@ -56,25 +56,31 @@ def _sliding(best: np.ufunc, values: np.ndarray, wide: int) -> np.ndarray:
     return best(values[: len(values) - (wide - span)], values[wide - span :]) if wide > span else values
 
 
-def reaches(data: np.ndarray, starts: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of anchors and hashes of the strings that reach from them to one side, within their text.
+def _smallest(data: np.ndarray, least: int) -> tuple[Callable[[np.ndarray, np.ndarray], np.ndarray], np.ndarray, np.ndarray]:
+    """Hashes of any strings of ``data``, those of its 20-byte strings, and the smallest of these in every passage."""
+    substring = letter_sums(data)
+    grams = _grams(substring, len(data))
+    return substring, grams, _sliding(np.minimum, grams, least - GRAM + 1)
+
+
+def reaches(data: np.ndarray, starts: np.ndarray, least: int, hashes: tuple | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Positions of anchors, where the strings that reach from them to one side begin, and the hashes of these strings.
 
-    Equal passages of ``least`` bytes in two texts have such a string in common.
+    The strings stay within their text.  Equal passages of ``least`` bytes in two
+    texts have such a string in common.  ``hashes`` are those of ``_smallest``.
     """
     if len(data) < least:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
     wide, half = least - GRAM + 1, (least - GRAM) // 2
-    substring = letter_sums(data)
-    grams = _grams(substring, len(data))
-    low = np.pad(_sliding(np.minimum, grams, wide), wide - 1)
-    at = np.flatnonzero(_sliding(np.maximum, low, wide) == grams)  # the smallest of some passage
+    substring, grams, low = hashes or _smallest(data, least)
+    at = np.flatnonzero(_sliding(np.maximum, np.pad(low, wide - 1), wide) == grams)  # the smallest of some passage
     text = np.searchsorted(starts, at, side="right") - 1
     left, right = at[at - half >= starts[text]], at[at + GRAM + half <= starts[text + 1]]
     keys = mix(substring(left - half, left + GRAM)), mix(substring(right, right + GRAM + half) + np.uint64(1))
-    return np.concatenate([left, right]), np.concatenate(keys)
+    return np.concatenate([left, right]), np.concatenate([left - half, right]), np.concatenate(keys)
 
 
-def anchors(data: np.ndarray, starts: np.ndarray, least: int) -> tuple[np.ndarray, ...]:
+def anchors(data: np.ndarray, starts: np.ndarray, least: int, hashes: tuple | None = None) -> tuple[np.ndarray, ...]:
     """Anchor hash, first passage, number of passages and content hash of every run of passages with one anchor.
 
     ``data`` holds texts end to end, ``starts`` where each begins and the total
@@ -83,8 +89,7 @@ def anchors(data: np.ndarray, starts: np.ndarray, least: int) -> tuple[np.ndarra
     wide = least - GRAM + 1
     if len(data) < least:
         return tuple(np.zeros(0, t) for t in (np.uint64, np.int64, np.int64, np.uint64))
-    substring = letter_sums(data)
-    low = _sliding(np.minimum, _grams(substring, len(data)), wide)
+    substring, _, low = hashes or _smallest(data, least)
     text = np.repeat(np.arange(len(starts) - 1), np.diff(starts))[: len(low)]
     valid = np.arange(len(low)) + least <= starts[text + 1]
     change = np.ones(len(low), bool)
@@ -151,7 +156,7 @@ def _reach_rows(least: int, parts: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (s for b in batches for s in slices(b)):
             data, starts = _texts_end_to_end(batch)
-            at, key = reaches(data, starts, least)
+            at, _, key = reaches(data, starts, least)
             text = np.searchsorted(starts, at, side="right") - 1
             order = np.lexsort((text, key))
             key, text = key[order], text[order]
@@ -204,35 +209,52 @@ def _anchor_rows(least: int, parts: int, shared: Broadcast[np.ndarray]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (s for b in batches for s in slices(b, limit=2 << 20)):
             data, starts = _texts_end_to_end(batch)
-            anchor, begin, number, context = anchors(data, starts, least)
-            at, key = reaches(data, starts, least)
+            hashes = _smallest(data, least) if len(data) >= least else None
+            anchor, begin, number, context = anchors(data, starts, least, hashes)
+            at, reach, key = reaches(data, starts, least, hashes)
             size = np.uint64(FILTER_BITS // parts)
             bit = key % np.uint64(parts) * size + (key >> np.uint64(32)) % size
-            at = np.sort(at[(shared.value[bit >> np.uint64(3)] << (bit & np.uint64(7)).astype(np.uint8)) & 128 > 0])
-            passed = np.searchsorted(at, begin) < np.searchsorted(at, begin + number + least - GRAM)
-            anchor, begin, number, context = anchor[passed], begin[passed], number[passed], context[passed]
+            passed = np.flatnonzero((shared.value[bit >> np.uint64(3)] << (bit & np.uint64(7)).astype(np.uint8)) & 128)
+            passed = passed[np.argsort(reach[passed], kind="stable")]
+            at, reach, key = at[passed], reach[passed], key[passed]
+            # the reaching strings within each surrounding that belong to its own anchor
+            first = np.searchsorted(reach, begin)
+            many = np.searchsorted(reach, begin + number + least - 1 - GRAM - (least - GRAM) // 2, side="right") - first
+            many = np.maximum(many, 0)
+            owner = np.repeat(np.arange(len(begin)), many)
+            within = np.arange(len(owner)) - np.repeat(np.cumsum(many) - many - first, many)
+            own = hashes[1][at[within]] == anchor[owner] if len(owner) else np.zeros(0, bool)
+            owner, keys = owner[own], key[within[own]]
+            order = np.lexsort((keys, owner))
+            owner, keys = owner[order], keys[order]
+            new = np.ones(len(owner), bool)
+            new[1:] = (owner[1:] != owner[:-1]) | (keys[1:] != keys[:-1])
+            ends = np.concatenate([[0], np.cumsum(np.bincount(owner[new], minlength=len(begin)))])
+            reaching = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(keys[new].view(np.int64)))
+            passed = np.flatnonzero(np.diff(ends))
+            begin, number, context = begin[passed], number[passed], context[passed]
             text = np.searchsorted(starts, begin, side="right") - 1
             order = np.lexsort((begin, context, text))
-            anchor, begin, number, context, text = (c[order] for c in (anchor, begin, number, context, text))
+            passed, begin, number, context, text = (c[order] for c in (passed, begin, number, context, text))
             new = np.ones(len(text), bool)
             new[1:] = (text[1:] != text[:-1]) | (context[1:] != context[:-1])
             first = np.flatnonzero(new)
             places = pa.ListArray.from_arrays(pa.array(np.append(first, len(text)).astype(np.int32)), pa.array((begin - starts[text]).astype(np.int32)))
-            columns = [batch.column("doc_id").take(pa.array(text[first])), pa.array(context[first].view(np.int64)), pa.array(anchor[first].view(np.int64))]
+            columns = [batch.column("doc_id").take(pa.array(text[first])), pa.array(context[first].view(np.int64)), reaching.take(pa.array(passed[first]))]
             columns += [places, pa.array((number[first] + least - 1).astype(np.int32))]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "context", "anchor", "starts", "length"])
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "context", "reaches", "starts", "length"])
 
     return run
 
 
 def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    names = ["anchor", "doc_id", "starts", "bytes"]
+    names = ["reach", "doc_id", "starts", "bytes"]
     kinds = [pa.int64(), pa.int64(), pa.list_(pa.int32()), pa.binary()]
     for batch in (s for b in batches for s in slices(b)):
         rows = []
         for doc, text, wanted in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "wanted"))):
             data = (text or "").encode("utf-8", "surrogatepass")
-            rows += [(w["anchor"], doc, w["starts"], data[w["starts"][0] : w["starts"][0] + w["length"]]) for w in wanted]
+            rows += [(w["reach"], doc, w["starts"], data[w["starts"][0] : w["starts"][0] + w["length"]]) for w in wanted]
         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows) if rows else [[]] * 4, kinds)], names=names)
 
 
@@ -263,11 +285,12 @@ def _covers(least: int):
 def _passage_covers(around: DataFrame, least: int) -> DataFrame:
     """What ``_covers`` finds, from the passages of ``least`` bytes one by one."""
     offset = F.explode(F.sequence(F.lit(0), F.octet_length("bytes") - least)).alias("offset")
-    passages = around.select("doc_id", "starts", "bytes", offset)
-    passages = passages.withColumn("passage", F.expr(f"substring(bytes, offset + 1, {least})")).drop("bytes")
-    earliest = passages.groupBy("passage").agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("last")).where("earliest < last")
+    passage = F.expr(f"substring(bytes, offset + 1, {least})")
+    # 96 bits of hash stand for a passage, so that few bytes are shuffled
+    passages = around.select("doc_id", "starts", "bytes", offset).select("doc_id", "starts", "offset", F.xxhash64(passage).alias("passage"), F.hash(passage).alias("more"))
+    earliest = F.first("doc_id").over(Window.partitionBy("passage", "more").orderBy("doc_id"))
     begin = F.col("offset").cast("long")
-    repeated = passages.join(earliest, "passage").where("earliest < doc_id")
+    repeated = passages.withColumn("earliest", earliest).where("earliest < doc_id")
     return repeated.select("doc_id", "starts", begin.alias("begin"), (begin + least).alias("end"))
 
 
@@ -305,28 +328,28 @@ def remove_repeats(docs: DataFrame, least: int = 50) -> DataFrame:
     named = docs.where("doc_id is not null")
     parts, passed = _shared_reaches(named, least)
     shared = docs.sparkSession.sparkContext.broadcast(passed)
-    schema = "doc_id long, context long, anchor long, starts array<int>, length int"
+    schema = "doc_id long, context long, reaches array<long>, starts array<int>, length int"
     found = named.mapInArrow(_anchor_rows(least, parts, shared), schema)
     # the first document with some surroundings may share parts of them with others; all later documents lose them whole
-    by_document = Window.partitionBy("context").orderBy("doc_id", "anchor", "starts", "length")
+    by_document = Window.partitionBy("context").orderBy("doc_id", "starts")
     found = found.withColumns({"place": F.row_number().over(by_document), "earliest": F.first("doc_id").over(by_document)})
-    found = found.where("place = 1 or earliest < doc_id").select("doc_id", F.when(F.col("place") == 1, F.col("anchor")).alias("anchor"), "starts", "length")
+    found = found.where("place = 1 or earliest < doc_id").select("doc_id", F.when(F.col("place") == 1, F.col("reaches")).alias("reaches"), "starts", "length")
     found = save_shared(found, "anchors")
-    firsts = found.where("anchor is not null")
-    whole = found.where("anchor is null").select("doc_id", "starts", F.lit(0).cast("long").alias("begin"), F.col("length").cast("long").alias("end"))
-    # an anchor that always has the same surroundings shares nothing else
-    varied = save_shared(firsts.groupBy("anchor").agg(F.count("*").alias("around")).where("around > 1"), "varied-anchors")
+    firsts = found.where("reaches is not null").select("doc_id", F.explode("reaches").alias("reach"), "starts", "length")
+    whole = found.where("reaches is null").select("doc_id", "starts", F.lit(0).cast("long").alias("begin"), F.col("length").cast("long").alias("end"))
+    # a reaching string that always has the same surroundings shares nothing else
+    varied = save_shared(firsts.groupBy("reach").agg(F.count("*").alias("around")).where("around > 1"), "varied-reaches")
     crowded = F.col("around") > GROUP_ROWS // 4
     rows, crowds = varied.agg(F.sum(F.when(~crowded, F.col("around"))), F.count_if(crowded)).first()
 
-    def surroundings(anchors: DataFrame) -> DataFrame:
-        wanted = firsts.join(anchors, "anchor", "left_semi").groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "starts", "length")).alias("wanted"))
-        return named.join(wanted, "doc_id").mapInArrow(_surroundings, "anchor long, doc_id long, starts array<int>, bytes binary")
+    def surroundings(wanted: DataFrame) -> DataFrame:
+        wanted = firsts.join(wanted, "reach", "left_semi").groupBy("doc_id").agg(F.collect_list(F.struct("reach", "starts", "length")).alias("wanted"))
+        return named.join(wanted, "doc_id").mapInArrow(_surroundings, "reach long, doc_id long, starts array<int>, bytes binary")
 
-    covers = surroundings(varied.where(~crowded)).groupBy(F.pmod("anchor", F.lit(1 + (rows or 0) // GROUP_ROWS)).alias("part"))
+    covers = surroundings(varied.where(~crowded)).groupBy(F.pmod("reach", F.lit(1 + (rows or 0) // GROUP_ROWS)).alias("part"))
     covers = covers.applyInArrow(_covers(least), "doc_id long, starts array<int>, begin long, end long").union(whole)
     if crowds:
-        covers = covers.union(_passage_covers(save_shared(surroundings(varied.where(crowded)), "crowded-surroundings"), least))
+        covers = covers.union(_passage_covers(surroundings(varied.where(crowded)), least))
     part = F.transform("starts", lambda start: F.struct((start + F.col("begin")).alias("begin"), (start + F.col("end")).alias("end")))
     parts = covers.groupBy("doc_id").agg(F.flatten(F.collect_list(part)).alias("parts"))
     span = "array<struct<begin:long,end:long>>"
